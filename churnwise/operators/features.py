@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import clamp, safe_div
-from churnwise.operators.stats import exact_quantiles, fill_with, long_values, medians
+from churnwise.operators.stats import exact_quantiles, fill_with, guarded_corr, long_values, medians
 from churnwise.sources.schemas import CAPPED_COLUMNS
 
 REFERENCE_DATE = "2016-01-31"
@@ -248,6 +248,21 @@ def safe_name(text: str) -> str:
     return re.sub(r"[^0-9A-Za-z_]", "_", text)
 
 
+def indicator_names(col: str, levels: Sequence[str]) -> list[str]:
+    """``<col>_<level>`` with unsafe characters replaced; Spark resolves names
+    without regard to case, so a name equal to an earlier one up to case gets
+    the level's position appended."""
+    seen: set[str] = set()
+    out = []
+    for i, level in enumerate(levels):
+        name = f"{col}_{safe_name(level)}"
+        if name.lower() in seen:
+            name = f"{name}_{i}"
+        seen.add(name.lower())
+        out.append(name)
+    return out
+
+
 def dummy_encode(
     df: DataFrame,
     levels: dict[str, list[str]],
@@ -260,9 +275,10 @@ def dummy_encode(
     the list was fitted.  A null category gives 0 in every level indicator."""
     new_cols = {}
     for c, lv in levels.items():
-        use = lv[1:] if drop_first else lv
-        for level in use:
-            new_cols[f"{c}_{safe_name(level)}"] = F.when(F.col(c) == level, 1.0).otherwise(0.0)
+        names = indicator_names(c, lv)
+        use = list(zip(lv, names))[1:] if drop_first else list(zip(lv, names))
+        for level, name in use:
+            new_cols[name] = F.when(F.col(c) == level, 1.0).otherwise(0.0)
         if reserved is not None:
             new_cols[f"{c}_{reserved}"] = F.when(F.col(c).isNotNull() & ~F.col(c).isin(lv), 1.0).otherwise(0.0)
         new_cols[f"{c}_NA"] = F.when(F.col(c).isNull(), 1.0).otherwise(0.0)
@@ -301,7 +317,7 @@ def rank_by_correlation(df: DataFrame, cols: Sequence[str], label: str = "churn"
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        aggs.append(F.when((F.stddev_samp(x) > 0) & (F.stddev_samp(y) > 0), F.corr(x, y)).alias(c))
+        aggs.append(guarded_corr(x, y).alias(c))
     wide = df.agg(*aggs)
     long = wide.unpivot([], list(cols), "column_name", "corr").filter(F.col("corr").isNotNull() & ~F.isnan("corr"))
     w = Window.orderBy(F.abs("corr").desc(), F.col("column_name").asc())

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from churnwise.operators.stats import (
     exact_quantiles,
+    guarded_corr,
     long_values,
     quantile_wide,
     t_two_sided_p_udf,
@@ -102,7 +103,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs = [F.stddev_samp(c).alias(f"sd__{i}") for i, c in enumerate(cs)]
     for i in range(len(cs)):
         for j in range(i + 1, len(cs)):
-            aggs.append(F.corr(cs[i], cs[j]).alias(f"r__{i}__{j}"))
+            aggs.append(guarded_corr(cs[i], cs[j]).alias(f"r__{i}__{j}"))
     wide = complete.agg(*aggs)
     structs = []
     for i, a in enumerate(cs):

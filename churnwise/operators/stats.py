@@ -100,7 +100,7 @@ def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict[tuple
     aggs = []
     for i, (a, b) in enumerate(pairs):
         aggs += [
-            F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}"),
+            guarded_corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}"),
             F.stddev_samp(F.col(a).cast("double")).alias(f"sa{i}"),
             F.stddev_samp(F.col(b).cast("double")).alias(f"sb{i}"),
         ]
@@ -113,11 +113,13 @@ def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict[tuple
 
 
 def guarded_corr(a: str | Column, b: str | Column) -> Column:
-    """Aggregate: Pearson correlation, null when either side is constant."""
+    """Aggregate: Pearson correlation, null when either side is constant
+    (``corr`` itself raises a division error there under ANSI mode)."""
     ac = F.col(a) if isinstance(a, str) else a
     bc = F.col(b) if isinstance(b, str) else b
-    ok = (F.stddev_samp(ac) > 0) & (F.stddev_samp(bc) > 0)
-    return F.when(ok, F.corr(ac, bc))
+    sd = F.stddev_samp(ac) * F.stddev_samp(bc)
+    r = F.try_divide(F.covar_samp(ac, bc), sd)
+    return F.when(sd > 0, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 # --- Student t tail probability ---------------------------------------------

@@ -20,8 +20,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of an input table's folder or file with its declared schema."""
+    """Streaming scan of an input table with its declared schema.  The table
+    may be one Parquet file or a folder of them; a glob covers both, since the
+    file source only accepts folders or patterns."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(table_path(data_dir, name) + "*")
