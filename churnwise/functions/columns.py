@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Risk tiers used by the scripts and the dashboard: lower cut of each tier,
+# Risk tiers of the campaign reports and the dashboard: lower cut of each tier,
 # lowest tier first.  A score equal to a cut belongs to the higher tier.
 RISK_TIER_CUTS = (0.15, 0.30, 0.50)
 RISK_TIER_NAMES = ("Low Risk", "Medium Risk", "High Risk", "Very High Risk")
 
-# The notebook's four bands and their cuts.
+# The coarse four-band scheme of the model-comparison study and its cuts.
 RISK_BAND_CUTS = (0.2, 0.4, 0.7)
 RISK_BAND_NAMES = ("VERY LOW", "LOW RISK", "MEDIUM RISK", "HIGH RISK")
 

@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from churnwise.operators.recipe import FeatureRecipeModel, RecipeState
 
-# Boosted-tree presets.  The scripts' tuned preset is 1,100 trees of depth 14
-# at rate 0.1 with row and column sampling 0.8 and at least 5 rows per leaf;
-# the quick preset is 200 trees of depth 6 at rate 0.05.  Spark grows trees
-# level by level with one distributed pass per level, so the registered
-# presets use fewer, shallower trees; the reference figures are kept beside
-# them and reported with every training run.
+# Boosted-tree presets.  The tuned preset is specified as 1,100 trees of
+# depth 14 at rate 0.1 with row and column sampling 0.8 and at least 5 rows
+# per leaf; the quick preset as 200 trees of depth 6 at rate 0.05.  Spark
+# grows trees level by level with one distributed pass per level, so the
+# registered presets use fewer, shallower trees; the specified figures are
+# kept beside them and recorded with every training run.
 GBT_PRESETS = {
     "gbt_tuned": {
-        "reference": {"trees": 1100, "depth": 14, "rate": 0.1},
+        "specified": {"trees": 1100, "depth": 14, "rate": 0.1},
         "params": {
             "maxIter": 60,
             "maxDepth": 5,
@@ -39,7 +39,7 @@ GBT_PRESETS = {
         },
     },
     "gbt_quick": {
-        "reference": {"trees": 200, "depth": 6, "rate": 0.05},
+        "specified": {"trees": 200, "depth": 6, "rate": 0.05},
         "params": {
             "maxIter": 40,
             "maxDepth": 4,

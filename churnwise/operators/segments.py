@@ -77,7 +77,7 @@ def segment_strategy(scored: DataFrame, playbook: DataFrame) -> DataFrame:
 
 
 def risk_band_summary(scored: DataFrame) -> DataFrame:
-    """The notebook's bands (cuts 0.2, 0.4, 0.7) with count, churn fraction and mean score."""
+    """The coarse risk bands (cuts 0.2, 0.4, 0.7) with count, churn fraction and mean score."""
     return (
         scored.filter(F.col("p").isNotNull())
         .groupBy(risk_band("p").alias("band"))

@@ -410,7 +410,7 @@ def shap_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebook variant in one table: the three models compared on the
+    """The model-comparison study in one table: the three models compared on the
     hold-out, the top Shapley features and the flat-value ROI of the boosted
     trees, as ``(section, name, metric, value)`` rows."""
     from churnwise.operators.economics import flat_value_roi

@@ -113,7 +113,7 @@ def segment_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four notebook bands with count, churn fraction and mean score."""
+    """The four coarse risk bands (cuts 0.2, 0.4, 0.7) with count, churn fraction and mean score."""
     return seg.risk_band_summary(inputs.scored(spark, data_dir))
 
 
