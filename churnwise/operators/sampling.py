@@ -75,15 +75,16 @@ def _blocks(minority: DataFrame, key: str, axis: str, block_rows: int) -> DataFr
 
 
 def exact_knn(
-    minority: DataFrame, feature_cols: Sequence[str], key: str = "id", k: int = 5, block_rows: int = 256
+    minority: DataFrame, feature_cols: Sequence[str], key: str = "id", k: int = 5, block_rows: int = 128
 ) -> DataFrame:
     """``(key, nbr, nbr_rank, dist)``: each row's k nearest other rows by
     unscaled Euclidean distance (ties by key), exact."""
     cols = list(feature_cols)
     spreads = minority.agg(*[(F.max(c) - F.min(c)).alias(c) for c in cols]).first()
     axis = max(cols, key=lambda c: (spreads[c] or 0.0))
-    pts = _blocks(minority.select(key, *cols), key, axis, block_rows)
-    pts = pts.persist()
+    from churnwise.sources.storage import cut_lineage
+
+    pts = cut_lineage(_blocks(minority.select(key, *cols), key, axis, block_rows))
     n_blocks = pts.agg(F.max("_blk")).first()[0]
     n_blocks = 0 if n_blocks is None else int(n_blocks) + 1
     stats = pts.groupBy("_blk").agg(F.min("_t").alias("_tmin"), F.max("_t").alias("_tmax"))
@@ -96,9 +97,10 @@ def exact_knn(
         offsets = F.sequence(F.lit(-reach), F.lit(reach))
         probe = pending.select(*pending.columns, F.explode(offsets).alias("_d")).withColumn("_ob", F.col("_blk") + F.col("_d"))
         pairs = probe.join(other, F.col("_ob") == F.col("o__blk")).filter(F.col(key) != F.col(f"o_{key}"))
+        # Only the distance leaves the join: feature values are not carried further.
         dist = pairs.select(key, "_blk", "_t", F.col(f"o_{key}").alias("nbr"), F.sqrt(sq).alias("dist"))
-        w = Window.partitionBy(key).orderBy("dist", "nbr")
-        top = dist.withColumn("nbr_rank", F.row_number().over(w)).filter(F.col("nbr_rank") <= k)
+        dist = dist.withColumn("_keep", F.row_number().over(Window.partitionBy(key).orderBy("dist", "nbr")))
+        top = dist.withColumnRenamed("_keep", "nbr_rank").filter(F.col("nbr_rank") <= k)
         kth = top.groupBy(key, "_blk", "_t").agg(F.max("dist").alias("_dk"), F.count(F.lit(1)).alias("_found"))
         lo_blk = stats.select(F.col("_blk").alias("_lb"), F.col("_tmin").alias("_lo"))
         hi_blk = stats.select(F.col("_blk").alias("_hb"), F.col("_tmax").alias("_hi"))
@@ -118,15 +120,17 @@ def exact_knn(
                 & (F.col("_hi").isNull() | (F.col("_dk") <= F.col("_hi") - F.col("_t")))
             )
         )
-        resolved = chk.filter(ok).select(key)
-        done = top.join(resolved, key, "left_semi").select(key, "nbr", "nbr_rank", "dist")
+        flags = chk.select(key, ok.alias("_ok"))
+        # Each round is materialised, so later rounds and the caller reuse it.
+        judged = cut_lineage(top.join(flags, key))
+        done = judged.filter(F.col("_ok")).select(key, "nbr", "nbr_rank", "dist")
         results = done if results is None else results.unionByName(done)
-        unresolved = pending.join(resolved, key, "left_anti")
-        if covered_all or unresolved.limit(1).count() == 0:
+        ok_keys = judged.filter(F.col("_ok")).select(key).distinct()
+        unresolved = pending.join(ok_keys, key, "left_anti")
+        if covered_all or unresolved.isEmpty():
             break
-        pending = unresolved
+        pending = cut_lineage(unresolved)
         reach *= 4
-    pts.unpersist()
     return results
 
 

@@ -188,7 +188,11 @@ def global_rank(df: DataFrame, order: Sequence, rank_col: str = "rank") -> DataF
     rows are numbered inside each partition (a window keyed on the partition
     id), and each partition's offset is the count of rows in the partitions
     before it, from a table with one row per partition."""
-    parted = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    from churnwise.sources.storage import cut_lineage
+
+    # Materialised once so the partition counts and the local row numbers see
+    # the same partitioning.
+    parted = cut_lineage(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
     counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     wo = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_off"))

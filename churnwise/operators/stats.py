@@ -3,7 +3,8 @@
 ``exact_quantiles`` computes linear-interpolated quantiles (the R default
 and DuckDB's ``quantile_cont``) without holding a column's values in one
 task: values are collapsed to distinct ``(column, value, count)`` rows,
-range-partitioned by value, and every row learns its position from running
+range-partitioned by value (and materialised once, so every later step sees
+the same partitioning), and every row learns its position from running
 counts inside its partition plus a small table of partition offsets.  A hot
 value or a hot column is split across partitions like any other.
 """
@@ -34,9 +35,13 @@ def long_values(df: DataFrame, cols: Sequence[str], finite_only: bool = False, i
 def exact_quantiles(long: DataFrame, probs: Sequence[float], group: Sequence[str] = ("column_name",)) -> DataFrame:
     """``(group..., prob, quantile, n)``: linear-interpolated quantiles of
     ``value`` per group, exact and distributed.  Groups without values give no row."""
+    from churnwise.sources.storage import cut_lineage
+
     g = list(group)
     vc = long.groupBy(*g, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    parted = vc.repartitionByRange(*g, "value").withColumn("_part", F.spark_partition_id())
+    # Partition ids are materialised once, so the running counts and the
+    # partition offsets below are computed from the same partitioning.
+    parted = cut_lineage(vc.repartitionByRange(*g, "value").withColumn("_part", F.spark_partition_id()))
     w_local = Window.partitionBy("_part", *g).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     local = parted.withColumn("_cum", F.sum("cnt").over(w_local))
     per_part = parted.groupBy("_part", *g).agg(F.sum("cnt").alias("_pc"))
