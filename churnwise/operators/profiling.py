@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from pyspark.sql import types as T
 
 from churnwise.operators.stats import (
     exact_quantiles,
-    guarded_corr,
     long_values,
     quantile_wide,
     t_two_sided_p_udf,
@@ -95,27 +95,42 @@ def churn_rate_by(df: DataFrame, dims: Sequence[str], label: str = "churn") -> D
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows complete in all
-    columns; null when either column is constant.  One aggregate computes the
-    upper triangle; the diagonal is exactly 1 for non-constant columns."""
+    columns; null when either column is constant.  One aggregate computes a
+    standard deviation per column and a covariance per unordered pair; the
+    n x n cells are then generated from that single row by index arithmetic,
+    so the plan stays small however many columns there are.  The diagonal is
+    exactly 1 for non-constant columns."""
     cs = list(cols)
+    n = len(cs)
     complete = df.select(*[F.col(c).cast("double").alias(c) for c in cs]).dropna(how="any")
-    complete = complete.filter(~F.greatest(*[F.isnan(c).cast("int") for c in cs]).cast("boolean"))
-    aggs = [F.stddev_samp(c).alias(f"sd__{i}") for i, c in enumerate(cs)]
-    for i in range(len(cs)):
-        for j in range(i + 1, len(cs)):
-            aggs.append(guarded_corr(cs[i], cs[j]).alias(f"r__{i}__{j}"))
-    wide = complete.agg(*aggs)
-    structs = []
-    for i, a in enumerate(cs):
-        for j, b in enumerate(cs):
-            ok = (F.col(f"sd__{i}") > 0) & (F.col(f"sd__{j}") > 0)
-            if i == j:
-                val = F.when(ok, F.lit(1.0))
-            else:
-                lo, hi = min(i, j), max(i, j)
-                val = F.when(ok, F.col(f"r__{lo}__{hi}"))
-            structs.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), val.alias("corr")))
-    return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    complete = complete.filter(~reduce(lambda a, b: a | b, [F.isnan(c) for c in cs]))
+    # Covariances of the upper triangle in row-major order (i < j).
+    covs = [F.covar_samp(cs[i], cs[j]) for i in range(n) for j in range(i + 1, n)]
+    wide = complete.agg(
+        F.array(*[F.stddev_samp(c) for c in cs]).alias("_sd"),
+        (F.array(*covs) if covs else F.array().cast("array<double>")).alias("_cov"),
+    )
+    cell = wide.select(
+        "_sd", "_cov", F.explode(F.sequence(F.lit(0), F.lit(n * n - 1))).alias("_p")
+    ).select(
+        "_sd", "_cov", (F.col("_p") / F.lit(n)).cast("int").alias("_i"), (F.col("_p") % F.lit(n)).alias("_j")
+    )
+    names = F.array(*[F.lit(c) for c in cs])
+    lo, hi = F.least("_i", "_j"), F.greatest("_i", "_j")
+    # 0-based position of (lo, hi) in the row-major upper triangle.
+    k = lo * F.lit(n) - (lo * (lo + 1)) / 2 + (hi - lo - 1)
+    sd_i = F.element_at("_sd", F.col("_i") + 1)
+    sd_j = F.element_at("_sd", F.col("_j") + 1)
+    ok = (sd_i > 0) & (sd_j > 0) & (sd_i * sd_j > 0)
+    r = F.try_divide(F.try_element_at("_cov", k.cast("int") + 1), sd_i * sd_j)
+    corr = F.when(F.col("_i") == F.col("_j"), F.when(ok, F.lit(1.0))).otherwise(
+        F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    )
+    return cell.select(
+        F.element_at(names, F.col("_i") + 1).alias("x"),
+        F.element_at(names, F.col("_j") + 1).alias("y"),
+        corr.cast("double").alias("corr"),
+    )
 
 
 def welch_ttest(df: DataFrame, cols: Sequence[str], label: str = "churn", min_rows: int = 10) -> DataFrame:
