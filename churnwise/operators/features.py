@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import clamp, safe_div
-from churnwise.operators.stats import exact_quantiles, fill_with, guarded_corr, long_values, medians
+from churnwise.operators.stats import exact_quantiles, fill_with, long_values, medians, pearson_from_moments
 from churnwise.sources.schemas import CAPPED_COLUMNS
 
 REFERENCE_DATE = "2016-01-31"
@@ -314,12 +314,15 @@ def rank_by_correlation(df: DataFrame, cols: Sequence[str], label: str = "churn"
     label; constant columns have no row; rank 1 is the largest absolute value,
     ties by name.  One aggregate computes every correlation."""
     y = F.col(label).cast("double")
-    aggs = []
-    for c in cols:
+    # One covariance and one deviation per column, and the label's deviation once.
+    aggs = [F.stddev_samp(y).alias("_sd_y")]
+    for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        aggs.append(guarded_corr(x, y).alias(c))
+        aggs += [F.covar_samp(x, y).alias(f"_cov{i}"), F.stddev_samp(x).alias(f"_sd{i}")]
     wide = df.agg(*aggs)
-    long = wide.unpivot([], list(cols), "column_name", "corr").filter(F.col("corr").isNotNull() & ~F.isnan("corr"))
+    corrs = {c: pearson_from_moments(F.col(f"_cov{i}"), F.col(f"_sd{i}"), F.col("_sd_y")) for i, c in enumerate(cols)}
+    long = wide.select(*[v.alias(c) for c, v in corrs.items()]).unpivot([], list(cols), "column_name", "corr")
+    long = long.filter(F.col("corr").isNotNull() & ~F.isnan("corr"))
     w = Window.orderBy(F.abs("corr").desc(), F.col("column_name").asc())
     # One row per candidate column: a small, bounded window.
     return long.select(

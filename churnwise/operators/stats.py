@@ -117,14 +117,20 @@ def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict[tuple
     return out
 
 
+def pearson_from_moments(cov: Column, sd_a: Column, sd_b: Column) -> Column:
+    """Pearson correlation from an already aggregated sample covariance and
+    the two sample deviations; null when either side is constant."""
+    sd = sd_a * sd_b
+    r = F.try_divide(cov, sd)
+    return F.when(sd > 0, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+
 def guarded_corr(a: str | Column, b: str | Column) -> Column:
     """Aggregate: Pearson correlation, null when either side is constant
     (``corr`` itself raises a division error there under ANSI mode)."""
     ac = F.col(a) if isinstance(a, str) else a
     bc = F.col(b) if isinstance(b, str) else b
-    sd = F.stddev_samp(ac) * F.stddev_samp(bc)
-    r = F.try_divide(F.covar_samp(ac, bc), sd)
-    return F.when(sd > 0, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return pearson_from_moments(F.covar_samp(ac, bc), F.stddev_samp(ac), F.stddev_samp(bc))
 
 
 # --- Student t tail probability ---------------------------------------------
