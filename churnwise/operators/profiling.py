@@ -413,3 +413,54 @@ def class_density(
         (F.col("from_x") + F.col("point") * F.col("step")).alias("x"),
         (F.coalesce("s", F.lit(0.0)) * norm / (F.col("n") * F.col("bw"))).alias("density"),
     )
+
+
+PSI_BANDS = (0.1, 0.25)  # usual stability bands: below 0.1 stable, 0.1 to 0.25 moderate, above major
+
+
+def population_stability(
+    df: DataFrame, cols: Sequence[str], period: str, bins: int = 10, floor: float = 1e-4
+) -> DataFrame:
+    """``(column_name, period, month_rows, reference_rows, psi, drift)``: population
+    stability index of each column in every period against the earliest one.
+
+    Bin edges are the exact ``1/bins .. (bins-1)/bins`` quantiles of the
+    earliest period (repeated edges merge their bins); a value ``v`` falls in
+    bin ``k`` = the number of edges strictly below ``v``.  Shares per bin are
+    floored at ``floor`` so that an empty bin does not give an infinite term;
+    ``psi = sum((p - r) * ln(p / r))``.  Nulls and NaNs take no part; a column
+    with no value in the earliest period gives no rows, and rows without a
+    period are left out.  Only counts per
+    (column, period, bin) are shuffled, after map-side partial aggregation."""
+    df = df.filter(F.col(period).isNotNull())
+    long = long_values(df, cols, ids=[period])
+    first = df.agg(F.min(period).alias("_first"))
+    is_first = F.col(period) == F.col("_first")
+    tagged = long.crossJoin(F.broadcast(first)).withColumn("_ref", is_first).drop("_first")
+    probs = [k / bins for k in range(1, bins)]
+    edges = (
+        exact_quantiles(tagged.filter("_ref"), probs)
+        .groupBy("column_name")
+        .agg(F.array_distinct(F.array_sort(F.collect_list("quantile"))).alias("_edges"))
+    )
+    # Bounded by columns x bins, so it is broadcast to every value.
+    binned = tagged.join(F.broadcast(edges), "column_name").select(
+        "column_name", period, "_ref", F.size(F.filter("_edges", lambda e: F.col("value") > e)).alias("bin")
+    )
+    counts = binned.groupBy("column_name", period, "_ref", "bin").agg(F.count(F.lit(1)).alias("n"))
+    ref = counts.filter("_ref").select("column_name", "bin", F.col("n").alias("n_ref"))
+    per = counts.groupBy("column_name", period).agg(F.sum("n").alias("month_rows"))
+    ref_tot = ref.groupBy("column_name").agg(F.sum("n_ref").alias("reference_rows"))
+    # Every bin seen in any period, for every period of the column: bounded by periods x bins.
+    grid = per.join(counts.select("column_name", "bin").distinct(), "column_name")
+    cells = (
+        grid.join(counts.select("column_name", period, "bin", "n"), ["column_name", period, "bin"], "left")
+        .join(ref, ["column_name", "bin"], "left")
+        .join(ref_tot, "column_name")
+    )
+    p = F.greatest(F.coalesce(F.col("n"), F.lit(0)) / F.col("month_rows"), F.lit(floor))
+    r = F.greatest(F.coalesce(F.col("n_ref"), F.lit(0)) / F.col("reference_rows"), F.lit(floor))
+    psi = cells.groupBy("column_name", period, "month_rows", "reference_rows").agg(F.sum((p - r) * F.ln(p / r)).alias("psi"))
+    lo, hi = PSI_BANDS
+    drift = F.when(F.col("psi") < lo, "stable").when(F.col("psi") <= hi, "moderate").otherwise("major")
+    return psi.select("column_name", period, F.col("month_rows").cast("long"), F.col("reference_rows").cast("long"), "psi", drift.alias("drift"))

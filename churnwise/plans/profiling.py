@@ -15,7 +15,7 @@ from churnwise.operators.features import approx_outlier_fences as _approx_fences
 from churnwise.operators.features import count_outliers
 from churnwise.plans import inputs
 from churnwise.plans.sql_common import CLEAN_ACCOUNTS_SQL, DISTINCT_PRICES_SQL, with_ctes
-from churnwise.sources.schemas import CAPPED_COLUMNS, CATEGORY_COLUMNS, DATE_COLUMNS, NUMERIC_COLUMNS
+from churnwise.sources.schemas import CAPPED_COLUMNS, CATEGORY_COLUMNS, DATE_COLUMNS, NUMERIC_COLUMNS, PRICE_COLUMNS
 from churnwise.sources.storage import group_dir, publish_tables, read_published
 from churnwise.sources.tables import read_table
 
@@ -127,6 +127,15 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_outliers(acc, _approx_fences(acc, CAPPED_COLUMNS), CAPPED_COLUMNS)
 
 
+def price_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly drift of each price against the first month of the history:
+    population stability index over decile bins of the first month, with the
+    usual stable / moderate / major bands.  Shows when the price inputs of the
+    feature recipe have moved enough to refit it."""
+    prices = inputs.price_history(spark, data_dir).withColumn("price_month", F.trunc("price_date", "month"))
+    return pr.population_stability(prices, PRICE_COLUMNS, "price_month")
+
+
 # --- Reference SQL of what the jobs return (DuckDB dialect) -----------------
 
 _LABELLED = with_ctes(
@@ -239,3 +248,54 @@ FROM clean_accounts"""
     for c in CATEGORY_COLUMNS + ["cons_12m", "cons_gas_12m", "cons_last_month", "imp_cons"] + DATE_COLUMNS
     + ["has_gas", "nb_prod_act", "num_years_antig"] + NUMERIC_COLUMNS[6:]
 )
+
+
+PRICE_DRIFT_BY_MONTH_SQL = (
+    with_ctes(DISTINCT_PRICES_SQL)
+    + """,
+monthly AS (
+  SELECT CAST(date_trunc('month', price_date) AS DATE) AS price_month, * EXCLUDE (price_date)
+  FROM distinct_prices WHERE price_date IS NOT NULL
+),
+first_month AS (SELECT min(price_month) AS m FROM monthly),
+long AS (
+  SELECT price_month, column_name, CAST(value AS DOUBLE) AS value
+  FROM (UNPIVOT monthly ON """ + ", ".join(PRICE_COLUMNS) + """ INTO NAME column_name VALUE value)
+  WHERE value IS NOT NULL AND NOT isnan(CAST(value AS DOUBLE))
+),
+edges AS (
+  SELECT column_name,
+    list_sort(list_distinct(quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]))) AS e
+  FROM long WHERE price_month = (SELECT m FROM first_month) GROUP BY column_name
+),
+binned AS (
+  SELECT l.column_name, l.price_month, l.price_month = f.m AS is_ref,
+    len(list_filter(d.e, lambda x: l.value > x)) AS bin
+  FROM long l JOIN edges d USING (column_name) CROSS JOIN first_month f
+),
+counts AS (SELECT column_name, price_month, is_ref, bin, count(*) AS n FROM binned GROUP BY ALL),
+ref AS (SELECT column_name, bin, n AS n_ref FROM counts WHERE is_ref),
+per AS (SELECT column_name, price_month, sum(n) AS month_rows FROM counts GROUP BY ALL),
+ref_tot AS (SELECT column_name, sum(n_ref) AS reference_rows FROM ref GROUP BY ALL),
+grid AS (
+  SELECT p.column_name, p.price_month, p.month_rows, b.bin
+  FROM per p JOIN (SELECT DISTINCT column_name, bin FROM counts) b USING (column_name)
+),
+cells AS (
+  SELECT g.column_name, g.price_month, g.month_rows, t.reference_rows,
+    greatest(coalesce(c.n, 0) / g.month_rows, 1e-4) AS p,
+    greatest(coalesce(r.n_ref, 0) / t.reference_rows, 1e-4) AS r
+  FROM grid g
+  LEFT JOIN counts c ON c.column_name = g.column_name AND c.price_month = g.price_month AND c.bin = g.bin
+  LEFT JOIN ref r ON r.column_name = g.column_name AND r.bin = g.bin
+  JOIN ref_tot t ON t.column_name = g.column_name
+),
+psi AS (
+  SELECT column_name, price_month, month_rows, reference_rows, sum((p - r) * ln(p / r)) AS psi
+  FROM cells GROUP BY ALL
+)
+SELECT column_name, price_month, CAST(month_rows AS BIGINT) AS month_rows,
+  CAST(reference_rows AS BIGINT) AS reference_rows, psi,
+  CASE WHEN psi < 0.1 THEN 'stable' WHEN psi <= 0.25 THEN 'moderate' ELSE 'major' END AS drift
+FROM psi"""
+)
