@@ -140,6 +140,15 @@ def live_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.read_alerts(spark, table)
 
 
+def streaming_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score feed as a stream, upserted into the current score per model
+    and customer; equals the batch merge of the same delivered rows, and a
+    restart resumes from the checkpoint without landing anything twice."""
+    table, ckpt = _stream_dirs(spark, data_dir, "current_scores")
+    ev.current_scores_stream(spark, read_stream(spark, data_dir, "churn_scores", 1), table, ckpt)
+    return ev.read_current_scores(spark, table)
+
+
 def score_and_target_stream(spark: SparkSession, data_dir: str, threshold: float = 0.35) -> DataFrame:
     """Score accounts as they arrive with the saved model and push new
     customers at or above ``threshold`` into the next contact wave (one wave

@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from churnwise.operators.assemble import current_scores
 from churnwise.sources.storage import path_exists
 
+
 def event_type(c: str | Column = "event_type") -> Column:
     """Event type trimmed and lower-cased."""
     cc = F.col(c) if isinstance(c, str) else c
@@ -147,3 +149,25 @@ def live_risk_alerts_stream(spark: SparkSession, scores: DataFrame, table_dir: s
 
 def read_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(ALERT_SCHEMA + ", batch int").parquet(table_dir).drop("batch")
+
+
+# --- Current scores from the score feed ------------------------------------------
+
+def current_scores_stream(spark: SparkSession, scores: DataFrame, table_dir: str, checkpoint: str) -> None:
+    """Upsert the score feed into the current-score table, keyed by model and id.
+
+    Each micro-batch keeps only its latest row per (model, id) and writes it to
+    its own batch folder; the table is merged on read (``read_current_scores``).
+    "Latest" is a maximum over (``scored_at``, ``score_id``), so the merged
+    table depends only on the set of delivered rows, not on how they were cut
+    into batches, and a replayed batch overwrites its own folder."""
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        current_scores(batch).write.mode("overwrite").parquet(_batch_dir(table_dir, batch_id))
+
+    run_available(scores.writeStream.foreachBatch(land), checkpoint)
+
+
+def read_current_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current score per (model, id) across every landed batch."""
+    return current_scores(spark.read.parquet(table_dir).drop("batch"))

@@ -39,3 +39,51 @@ def test_rerun_of_stream_changes_nothing(spark):
     first = rows_of_spark(cj.offer_events_clean_sink(spark, d))
     second = rows_of_spark(cj.offer_events_clean_sink(spark, d))
     assert len(first) == len(second) == len({r["event_id"] for r in second})
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streamed_current_scores_equal_batch_merge(spark, folder):
+    """The upsert stream, fed one file per micro-batch, gives exactly the batch
+    merge of all delivered score rows; a rerun from the checkpoint changes nothing."""
+    from churnwise.plans import score_reports
+
+    d = sf_dir(folder)
+    want = rows_of_spark(score_reports.current_scores(spark, d))
+    got = rows_of_spark(cj.streaming_current_scores(spark, d))
+    assert_rows_match(got, want, ["model_name", "id"], rel=0, abs_tol=0)
+    again = rows_of_spark(cj.streaming_current_scores(spark, d))
+    assert_rows_match(again, want, ["model_name", "id"], rel=0, abs_tol=0)
+
+
+def test_score_upsert_across_batches_is_cut_free(spark, tmp_path):
+    """Rows of one (model, id) spread over three files, the later score
+    delivered first and a tie on ``scored_at`` broken by ``score_id``."""
+    import datetime as dt
+
+    from churnwise.operators.assemble import current_scores
+    from churnwise.sources.schemas import SCHEMAS
+    from churnwise.streaming import events as st
+
+    t = dt.datetime(2016, 1, 1)
+    files = [
+        [(3, "m", "a", t + dt.timedelta(days=2), 0.9), (1, "m", "b", t, 0.2)],
+        [(1, "m", "a", t, 0.1), (4, "m", "b", t, None), (5, "n", "a", t, 0.5)],
+        [(2, "m", "a", t + dt.timedelta(days=2), 0.3), (6, "n", "a", t - dt.timedelta(days=1), 0.7)],
+    ]
+    schema = SCHEMAS["churn_scores"]
+    src = tmp_path / "feed"
+    all_rows = None
+    for i, rows in enumerate(files):
+        part = spark.createDataFrame(
+            [{"score_id": r[0], "model_name": r[1], "id": r[2], "scored_at": r[3], "churn_prob": r[4]} for r in rows],
+            schema,
+        )
+        part.coalesce(1).write.parquet(str(src / f"part{i}"))
+        all_rows = part if all_rows is None else all_rows.unionByName(part)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src / "part*"))
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    st.current_scores_stream(spark, stream, table, ckpt)
+    got = {(r["model_name"], r["id"]): (r["score_id"], r["churn_prob"]) for r in st.read_current_scores(spark, table).collect()}
+    want = {(r["model_name"], r["id"]): (r["score_id"], r["churn_prob"]) for r in current_scores(all_rows).collect()}
+    assert got == want == {("m", "a"): (3, 0.9), ("m", "b"): (4, None), ("n", "a"): (5, 0.5)}
+    assert spark.read.parquet(table).select("batch").distinct().count() == 3
