@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from churnwise.sources.storage import cut_lineage
 
 
-def _smallest_neighbour(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("smallest"))
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node has a single link, to a node that has none itself."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("node").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("other").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")),
+    )).alias("end")).select("end.*")
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,12 +23,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of ids; direction, repeats and self-links do not
     matter.  Returns ``node, component`` for every node with a link to another.
 
-    Alternates two steps until nothing changes: every node ties its larger
+    Alternates two steps until every node points at its component: every node ties its larger
     neighbours to its smallest one, then its smaller neighbours to the smallest
     of them.  The number of links never grows, and a node with very many
     neighbours is only ever a join key that adaptive execution can split.
     Each round is written to the checkpoint folder, so a lost executor costs
-    one round at most; only a count and a checksum reach the driver.
+    one round at most.
     """
     a, b = links.columns[:2]
     links = (
@@ -31,23 +36,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         .where("node <> other").distinct()
     )
     links = cut_lineage(links)
-    seen = None
-    while True:
+    while not _is_settled(links):
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
         lowest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("smallest"))
         larger = (
             both.where("other > node").join(lowest, "node")
             .select(F.col("other").alias("node"), F.col("smallest").alias("other")).distinct()
         )
-        lowest = _smallest_neighbour(larger)
-        smaller = larger.join(lowest, "node").select(
+        smallest = larger.groupBy("node").agg(F.min("other").alias("smallest"))
+        smaller = larger.join(smallest, "node").select(
             F.explode(F.array(
                 F.struct("node", F.col("smallest").alias("other")),
                 F.struct(F.col("other").alias("node"), F.col("smallest").alias("other")),
             )).alias("link")
         )
         links = cut_lineage(smaller.select("link.*").where("node <> other").distinct())
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return links.select("node", F.col("other").alias("component"))
-        seen = state
+    return links.select("node", F.col("other").alias("component"))
