@@ -31,8 +31,8 @@ from pyspark.sql.functions import arrow_udf
 
 #: The pattern that the rank files of this kind of vocabulary are used with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words that a worker remembers at most before it starts afresh (about 100 MB).
-REMEMBERED_WORDS = 500_000
+#: Encoded words that a worker remembers at most before it starts afresh (about 50 MB).
+REMEMBERED_WORDS = 250_000
 
 #: Byte ``b`` is written as character ``0x100 + b``: letters only, never white space.
 _CHARACTERS = {b: 0x100 + b for b in range(256)}
