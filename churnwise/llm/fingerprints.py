@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
 from churnwise.llm.words import find_words, shingle_sets, text_blocks
 
@@ -69,12 +69,12 @@ def _bands(column: Column) -> Column:
     return F.array(*(F.xxhash64(F.lit(i), F.substring(column, i * BAND_DIGITS + 1, BAND_DIGITS)) for i in range(bands)))
 
 
-def _shingles(text: Column) -> Column:
-    """Distinct word shingles with built-in functions; the same rules as for fingerprints."""
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.regexp_extract_all(lower, F.lit(r"([^\x20\x09-\x0D]+)"), 1)
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - (SHINGLE - 1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE))))
+@arrow_udf(ArrayType(LongType()))
+def _shingles(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Distinct shingles of each text."""
+    for column in texts:
+        sets = [shingle_sets(find_words(block), block.rows, SHINGLE) for block in text_blocks(column)]
+        yield pa.array([own.view(np.int64) for s in sets for own in np.split(s.values, s.offsets[1:-1])], type=pa.list_(pa.int64()))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -93,7 +93,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     banded = texts.select("doc", F.explode(_bands(fingerprint("text"))).alias("band"))
     leaders = banded.groupBy("band").agg(F.min("doc").alias("low"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = banded.join(leaders, "band").where("doc > low").select("low", F.col("doc").alias("high")).distinct()
-    shingles = texts.select("doc", _shingles(F.col("text")).alias("shingles"))
+    shingles = texts.select("doc", _shingles("text").alias("shingles"))
     both = (
         pairs.join(shingles.withColumnsRenamed({"doc": "low", "shingles": "of_low"}), "low")
         .join(shingles.withColumnsRenamed({"doc": "high", "shingles": "of_high"}), "high")

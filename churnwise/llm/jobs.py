@@ -13,6 +13,7 @@ from churnwise.llm.quality import fit_quality, score_quality
 from churnwise.llm.token_lengths import context_limits, length_histogram
 from churnwise.llm.toxicity import fit_toxicity, score_toxicity
 from churnwise.llm.url_rules import judge_urls
+from churnwise.sources.storage import cut_lineage
 
 #: Scores from which a document counts as good, and as toxic.
 GOOD = 0.3
@@ -38,7 +39,9 @@ def held_out(doc_id: str, parts: int, part: int) -> Column:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that holds every source at its target."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", F.col("source").cast("string").alias("source"), count_words(F.col("text")).alias("size"))
+    docs = cut_lineage(_table(spark, data_dir, "documents").select(
+        "doc_id", F.col("source").cast("string").alias("source"), count_words(F.col("text")).alias("size")
+    ))
     targets = token_targets(docs)
     mixed = mix_documents(docs, {"source": targets})
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))

@@ -88,8 +88,8 @@ def _compared(group: pa.Table, cosine: float) -> pa.Table:
     """Links between two blocks (or within one): per vector their number and the smallest id reached."""
     group = group.combine_chunks()
     ids, own = group.column("id").to_numpy(), group.column("own").to_numpy()
-    units = _units(group.column("vector").chunk(0)) if len(ids) else np.empty((0, 0))
-    left = own == own.min(initial=0) if not len(own) else own == own.min()
+    units = _units(group.column("vector").chunk(0))
+    left = own == own.min()
     right = left if group.column("same")[0].as_py() else ~left
     linked = _linked(units[left], units[right], cosine)
     if right is left:
