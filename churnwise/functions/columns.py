@@ -43,10 +43,10 @@ def is_missing(c: str | Column, is_double: bool = True) -> Column:
 
 
 def clamp(c: str | Column, lower: str | Column, upper: str | Column) -> Column:
-    """Clamp to [lower, upper]; a null value stays null (``least``/``greatest``
-    would skip nulls and return a fence)."""
+    """Clamp to [lower, upper]; null and NaN stay as they are (``least`` and
+    ``greatest`` would skip a null and return a fence, and NaN sorts above every number)."""
     cc, lo, hi = col_of(c), col_of(lower), col_of(upper)
-    return F.when(cc < lo, lo).when(cc > hi, hi).otherwise(cc)
+    return F.when(cc < lo, lo).when((cc > hi) & ~F.isnan(cc.cast("double")), hi).otherwise(cc)
 
 
 def tier(p: str | Column, cuts: Sequence[float], names: Sequence[str]) -> Column:

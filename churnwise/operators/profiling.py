@@ -95,7 +95,7 @@ def churn_rate_by(df: DataFrame, dims: Sequence[str], label: str = "churn") -> D
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows complete in all
-    columns; null when either column is constant.  One aggregate computes a
+    columns; null when either column is constant or holds an infinity.  One aggregate computes a
     standard deviation per column and a covariance per unordered pair; the
     n x n cells are then generated from that single row by index arithmetic,
     so the plan stays small however many columns there are.  The diagonal is
@@ -121,7 +121,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     k = lo * F.lit(n) - (lo * (lo + 1)) / 2 + (hi - lo - 1)
     sd_i = F.element_at("_sd", F.col("_i") + 1)
     sd_j = F.element_at("_sd", F.col("_j") + 1)
-    ok = (sd_i > 0) & (sd_j > 0) & (sd_i * sd_j > 0)
+    # An infinite value makes the deviation NaN, which sorts above infinity.
+    ok = (sd_i > 0) & (sd_j > 0) & (sd_i * sd_j > 0) & (sd_i * sd_j < float("inf"))
     r = F.try_divide(F.try_element_at("_cov", k.cast("int") + 1), sd_i * sd_j)
     corr = F.when(F.col("_i") == F.col("_j"), F.when(ok, F.lit(1.0))).otherwise(
         F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
@@ -135,7 +136,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def welch_ttest(df: DataFrame, cols: Sequence[str], label: str = "churn", min_rows: int = 10) -> DataFrame:
     """Two-sided unequal-variance t-test of class 0 against class 1 per column,
-    when both classes have more than ``min_rows`` rows (nulls included)."""
+    when both classes have more than ``min_rows`` rows (nulls included).  The
+    test is null for a column without variance in both classes."""
     aggs = [F.count_if(F.col(label) == 0).alias("rows0"), F.count_if(F.col(label) == 1).alias("rows1")]
     for c in cols:
         v = F.col(c).cast("double")
@@ -163,10 +165,12 @@ def welch_ttest(df: DataFrame, cols: Sequence[str], label: str = "churn", min_ro
         ).alias("r"),
     ).select("rows0", "rows1", "r.*")
     tested = long.filter((F.col("rows0") > min_rows) & (F.col("rows1") > min_rows))
-    se2 = F.col("v0") / F.col("n0") + F.col("v1") / F.col("n1")
-    t = (F.col("m0") - F.col("m1")) / F.sqrt(se2)
-    dof = se2 * se2 / (
-        F.pow(F.col("v0") / F.col("n0"), 2) / (F.col("n0") - 1) + F.pow(F.col("v1") / F.col("n1"), 2) / (F.col("n1") - 1)
+    # Divisions by zero give null: a column may be constant, or missing, in both classes.
+    part0, part1 = (F.try_divide(F.col(f"v{k}"), F.col(f"n{k}")) for k in (0, 1))
+    se2 = part0 + part1
+    t = F.try_divide(F.col("m0") - F.col("m1"), F.sqrt(se2))
+    dof = F.try_divide(
+        se2 * se2, F.try_divide(F.pow(part0, 2), F.col("n0") - 1) + F.try_divide(F.pow(part1, 2), F.col("n1") - 1)
     )
     res = tested.select(
         "column_name", F.col("m0").alias("mean_0"), F.col("m1").alias("mean_1"), t.alias("t"), dof.alias("df")

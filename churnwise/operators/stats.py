@@ -119,10 +119,10 @@ def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict[tuple
 
 def pearson_from_moments(cov: Column, sd_a: Column, sd_b: Column) -> Column:
     """Pearson correlation from an already aggregated sample covariance and
-    the two sample deviations; null when either side is constant."""
+    the two sample deviations; null when either side is constant or holds an infinity."""
     sd = sd_a * sd_b
     r = F.try_divide(cov, sd)
-    return F.when(sd > 0, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return F.when((sd > 0) & (sd < float("inf")), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def guarded_corr(a: str | Column, b: str | Column) -> Column:

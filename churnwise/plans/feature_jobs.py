@@ -112,14 +112,17 @@ def rank_by_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_correlated(spark: SparkSession, data_dir: str, limit: float = 0.9) -> DataFrame:
     """Of every pair correlated above ``limit``, the column less correlated with churn is dropped."""
-    filled = _labelled_filled(spark, data_dir)
-    pairs = correlation_matrix(filled, NUMERIC_COLUMNS).filter((F.col("x") < F.col("y")) & (F.abs("corr") > limit))
-    imp = fe.rank_by_correlation(filled, NUMERIC_COLUMNS).select("column_name", "abs_corr")
-    ix = imp.select(F.col("column_name").alias("x"), F.col("abs_corr").alias("ix"))
-    iy = imp.select(F.col("column_name").alias("y"), F.col("abs_corr").alias("iy"))
-    j = pairs.join(ix, "x", "left").join(iy, "y", "left").fillna({"ix": 0.0, "iy": 0.0})
+    # Stored first: the optimizer takes very long to combine the filling of twenty columns with their correlations.
+    filled = cut_lineage(_labelled_filled(spark, data_dir))
+    # One matrix over the columns and the label: a few hundred cells that everything else is taken from.
+    cells = cut_lineage(correlation_matrix(filled, [*NUMERIC_COLUMNS, "churn"]))
+    importance = cells.where("y = 'churn'").select("x", F.coalesce(F.abs("corr"), F.lit(0.0)).alias("importance"))
+    pairs = cells.where((F.col("x") < F.col("y")) & (F.abs("corr") > limit) & (F.col("x") != "churn") & (F.col("y") != "churn"))
+    judged = pairs.join(importance.withColumnRenamed("importance", "of_x"), "x").join(
+        importance.withColumnsRenamed({"x": "y", "importance": "of_y"}), "y"
+    )
     # x < y by name, so on a tie the later name (y) is dropped.
-    dropped = j.select(F.when(F.col("ix") >= F.col("iy"), F.col("y")).otherwise(F.col("x")).alias("column_name")).distinct()
+    dropped = judged.select(F.when(F.col("of_x") >= F.col("of_y"), F.col("y")).otherwise(F.col("x")).alias("column_name")).distinct()
     names = spark.createDataFrame([(c,) for c in NUMERIC_COLUMNS], "column_name string")
     return names.join(dropped.withColumn("d", F.lit(True)), "column_name", "left").select(
         "column_name", F.col("d").isNull().alias("kept")

@@ -46,26 +46,23 @@ def _split_root(spark, data_dir):
     return group_dir(spark, data_dir, "split")
 
 
-def stored_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored split of labelled customers, created on first use."""
-    root = _split_root(spark, data_dir)
-    if current_version(spark, root) is None:
-        labelled = inputs.labelled_accounts(spark, data_dir).select("id", "churn")
-        publish_tables(spark, root, {"split": sp.stratified_split(labelled, seed=SEED)})
-    return read_published(spark, root, "split")
-
-
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled customers split 80/20 within each class by a seeded hash of the id; stored for reuse."""
+    """Labelled customers split 80/20 within each class by a seeded hash of the
+    id, which customers keep as long as their class's size allows; stored."""
     labelled = inputs.labelled_accounts(spark, data_dir).select("id", "churn")
     root = _split_root(spark, data_dir)
     publish_tables(spark, root, {"split": sp.stratified_split(labelled, seed=SEED)})
     return read_published(spark, root, "split")
 
 
+def holdout_ids(spark: SparkSession, version: str) -> DataFrame:
+    """Customers that were held out when this version of a model was trained."""
+    return spark.read.parquet(f"{version}/holdout_scores").select("id")
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five balanced folds within each class of the training side."""
-    train = stored_split(spark, data_dir).filter(F.col("split") == "train")
+    train = stratified_split(spark, data_dir).filter(F.col("split") == "train")
     return sp.stratified_folds(train, v=5, seed=SEED)
 
 
@@ -73,7 +70,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     base = labelled_base(spark, data_dir)
-    split = stored_split(spark, data_dir)
+    split = stratified_split(spark, data_dir)
     joined = cut_lineage(base.join(split.select("id", "split"), "id"))
     return joined.filter(F.col("split") == "train").drop("split"), joined.filter(F.col("split") == "test").drop("split")
 
@@ -108,8 +105,8 @@ def train_and_save(spark: SparkSession, data_dir: str, name: str, estimator, sta
         spark,
         root,
         {"holdout_scores": scored.select(F.col("id"), F.col("y").alias("actual"), F.col("p").alias("probability"), F.col("predicted_class").alias("class"))},
+        before_marking=lambda version: md.save_model(model, f"{version}/model"),
     )
-    md.save_model(model, f"{version}/model")
     run = spark.createDataFrame(
         [(name, version, float(seconds), json.dumps(md.GBT_PRESETS.get(name, {})), time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()))],
         "model_name string, version string, fit_seconds double, preset string, finished_at string",
@@ -118,25 +115,26 @@ def train_and_save(spark: SparkSession, data_dir: str, name: str, estimator, sta
     return model, version
 
 
+def train(spark: SparkSession, data_dir: str, name: str) -> tuple[PipelineModel, str]:
+    """Fit the model ``name`` on the labels as they are now, and save it."""
+    estimators = {
+        "gbt_tuned": (lambda: md.gbt("gbt_tuned", SEED), False),
+        "gbt_quick": (lambda: md.gbt("gbt_quick", SEED), False),
+        "forest": (lambda: md.forest(seed=SEED), False),
+        "logit": (lambda: md.logistic(), True),
+    }
+    make, standardize = estimators[name]
+    return train_and_save(spark, data_dir, name, make(), standardize=standardize)
+
+
 def trained(spark: SparkSession, data_dir: str, name: str = "gbt_tuned") -> tuple[PipelineModel, str]:
-    """The saved model ``name`` for this data folder, trained on first use."""
-    root = _model_root(spark, data_dir, name)
-    version = current_version(spark, root)
-    if version is None:
-        estimators = {
-            "gbt_tuned": (lambda: md.gbt("gbt_tuned", SEED), False),
-            "gbt_quick": (lambda: md.gbt("gbt_quick", SEED), False),
-            "forest": (lambda: md.forest(seed=SEED), False),
-            "logit": (lambda: md.logistic(), True),
-        }
-        make, std = estimators[name]
-        return train_and_save(spark, data_dir, name, make(), standardize=std)
-    return md.load_model(f"{version}/model"), version
-
-
-def holdout_scores(spark: SparkSession, data_dir: str, name: str = "gbt_tuned") -> DataFrame:
-    """``(id, y, p, predicted_class)`` of the stored hold-out under model ``name``."""
-    _, version = trained(spark, data_dir, name)
+    """The saved model ``name`` for this data folder, trained on first use: for scoring and explaining."""
+    version = current_version(spark, _model_root(spark, data_dir, name))
+    return train(spark, data_dir, name) if version is None else (md.load_model(f"{version}/model"), version)
+
+
+def holdout_scores(spark: SparkSession, version: str) -> DataFrame:
+    """``(id, y, p, predicted_class)`` of the hold-out that was stored with a model."""
     return spark.read.parquet(f"{version}/holdout_scores").select(
         "id", F.col("actual").alias("y"), F.col("probability").alias("p"), F.col("class").alias("predicted_class")
     )
@@ -154,17 +152,17 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_gbt_quick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick boosted-tree preset: five hold-out metrics."""
-    return ev.metrics_report(holdout_scores(spark, data_dir, "gbt_quick"), "gbt_quick", 0.5)
+    return ev.metrics_report(holdout_scores(spark, train(spark, data_dir, "gbt_quick")[1]), "gbt_quick", 0.5)
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest (200 trees, at least 10 rows per leaf, square-root feature sampling): hold-out scores."""
-    return holdout_scores(spark, data_dir, "forest").select("id", F.col("p").alias("churn_prob"), "predicted_class")
+    return holdout_scores(spark, train(spark, data_dir, "forest")[1]).select("id", F.col("p").alias("churn_prob"), "predicted_class")
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised logistic regression on standardised features: coefficients."""
-    model, _ = trained(spark, data_dir, "logit")
+    model, _ = train(spark, data_dir, "logit")
     state = model.stages[0].state()
     lr = md.classifier_stage(model)
     coefs = [float(c) for c in lr.coefficients.toArray()]
@@ -177,7 +175,7 @@ def model_comparison(spark: SparkSession, data_dir: str, threshold: float = 0.35
     recipe: hold-out AUC and metrics at ``threshold``."""
     parts = []
     for label, name in (("logit", "logit"), ("forest", "forest"), ("gbt", "gbt_tuned")):
-        s = holdout_scores(spark, data_dir, name).withColumn("model", F.lit(label))
+        s = holdout_scores(spark, train(spark, data_dir, name)[1]).withColumn("model", F.lit(label))
         parts.append(s)
     allrows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     auc = ev.roc_auc(allrows, by=["model"]).select("model", "roc_auc")
@@ -223,8 +221,7 @@ def holdout_interpretation(spark: SparkSession, data_dir: str) -> DataFrame:
     risk tier; publishes the scored hold-out, the threshold sweep and the
     top-20 gain importance with percent shares."""
     model, version = trained(spark, data_dir, "gbt_tuned")
-    split = stored_split(spark, data_dir).filter(F.col("split") == "test").select("id")
-    test_base = labelled_base(spark, data_dir).join(split, "id", "left_semi")
+    test_base = labelled_base(spark, data_dir).join(holdout_ids(spark, version), "id", "left_semi")
     scored = md.score(model, test_base)
     summary = _risk_summary(scored)
     root = group_dir(spark, data_dir, "holdout_interpretation")
@@ -235,7 +232,7 @@ def holdout_interpretation(spark: SparkSession, data_dir: str) -> DataFrame:
             "risk_summary": summary,
             "scored_holdout": scored,
             "threshold_sweep": ev.threshold_sweep(scored),
-            "importance": importance_share(spark, data_dir),
+            "importance": importance_share(spark, data_dir, shown=20),
         },
     )
     return read_published(spark, root, "risk_summary")
@@ -273,8 +270,7 @@ def tree_importance_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_features(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str, DataFrame]:
     """The saved model and the hold-out rows as model-ready features."""
     model, version = trained(spark, data_dir, "gbt_tuned")
-    split = stored_split(spark, data_dir).filter(F.col("split") == "test").select("id")
-    test_base = labelled_base(spark, data_dir).join(split, "id", "left_semi")
+    test_base = labelled_base(spark, data_dir).join(holdout_ids(spark, version), "id", "left_semi")
     feats = model.stages[0].transform(test_base)
     return model, version, feats
 
@@ -318,7 +314,7 @@ def drop_zero_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _imputed_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = inputs.accounts(spark, data_dir).select("id", *[F.col(c).cast("double").alias(c) for c in NUMERIC_COLUMNS])
-    split = stored_split(spark, data_dir).select("id", "split")
+    split = stratified_split(spark, data_dir).select("id", "split")
     both = acc.join(split, "id")
     med = medians(both.filter(F.col("split") == "train"), NUMERIC_COLUMNS)
     return fe.impute_median(both, med, zero_infinite=False)
@@ -351,7 +347,7 @@ def encode_nominal_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators for the three category columns with levels fitted on training
     rows; values first seen outside training fall into the reserved ``new`` level."""
     acc = inputs.accounts(spark, data_dir).select("id", *fe.ENCODED_COLUMNS)
-    split = stored_split(spark, data_dir).select("id", "split")
+    split = stratified_split(spark, data_dir).select("id", "split")
     both = acc.join(split, "id")
     levels = fe.fit_levels(both.filter(F.col("split") == "train"), fe.ENCODED_COLUMNS)
     return fe.dummy_encode(both, levels, reserved="new")
@@ -422,7 +418,7 @@ def model_comparison_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("shap").alias("section"), F.col("feature").alias("name"), F.lit("mean_abs_shap").alias("metric"),
         F.col("mean_abs_shap").alias("value"),
     )
-    roi = flat_value_roi(holdout_scores(spark, data_dir, "gbt_tuned")).select(
+    roi = flat_value_roi(holdout_scores(spark, trained(spark, data_dir, "gbt_tuned")[1])).select(
         F.lit("flat_value_roi").alias("section"), F.format_number("threshold", 2).alias("name"),
         F.lit("net").alias("metric"), F.col("net").alias("value"),
     )

@@ -19,6 +19,7 @@ import hashlib
 import os
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,16 +85,21 @@ def publish_tables(
     group_root: str,
     tables: dict[str, DataFrame],
     partition_by: dict[str, list[str]] | None = None,
+    before_marking: Callable[[str], None] | None = None,
 ) -> str:
     """Write every table of a group under a new version folder, then mark the
     version complete with one atomic file create.  Readers only see complete
-    versions, so they never mix tables of two runs.  Returns the version folder."""
+    versions, so they never mix tables of two runs.  ``before_marking`` gets the
+    version folder and may add to it before it counts as complete.  Returns the
+    version folder."""
     version_dir = _join(group_root, "versions", new_version())
     for name, df in tables.items():
         writer = df.write.mode("errorifexists")
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(_join(version_dir, name))
+    if before_marking:
+        before_marking(version_dir)
     write_marker(spark, _join(version_dir, "_COMPLETE"))
     return version_dir
 

@@ -90,7 +90,7 @@ def test_training_metrics_and_signal(trained_sf001):
 def test_reloaded_model_scores_holdout_identically(spark, trained_sf001):
     d, metrics = trained_sf001
     model, version = mdl.trained(spark, d, "gbt_tuned")
-    split = mdl.stored_split(spark, d).filter(F.col("split") == "test").select("id")
+    split = mdl.stratified_split(spark, d).filter(F.col("split") == "test").select("id")
     from churnwise.operators.models import score
     from churnwise.plans.feature_jobs import labelled_base
 
@@ -104,7 +104,7 @@ def test_reloaded_model_scores_holdout_identically(spark, trained_sf001):
 
 def test_holdout_size_per_class(spark, trained_sf001):
     d, _ = trained_sf001
-    split = mdl.stored_split(spark, d).collect()
+    split = mdl.stratified_split(spark, d).collect()
     for cls in (0, 1):
         n = sum(1 for r in split if r["churn"] == cls)
         assert sum(1 for r in split if r["churn"] == cls and r["split"] == "test") == n - math.floor(0.8 * n)
