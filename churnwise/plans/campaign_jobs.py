@@ -157,7 +157,6 @@ def score_and_target_stream(spark: SparkSession, data_dir: str, threshold: float
     from churnwise.operators.models import score
     from churnwise.plans.modeling import trained
     from churnwise.sources.ingest import clean_accounts_rows
-    from churnwise.sources.storage import path_exists
 
     model, _ = trained(spark, data_dir, "gbt_tuned")
     prices = rollup_history(inputs.price_history(spark, data_dir))
@@ -166,9 +165,7 @@ def score_and_target_stream(spark: SparkSession, data_dir: str, threshold: float
     def push(batch: DataFrame, batch_id: int) -> None:
         accounts = clean_accounts_rows(batch).dropDuplicates(["id"])
         scored = score(model, accounts.join(prices, "id", "left")).filter(F.col("p") >= threshold)
-        if path_exists(batch.sparkSession, table):
-            earlier = batch.sparkSession.read.parquet(table).filter(F.col("batch") < batch_id).select("id")
-            scored = scored.join(earlier, "id", "left_anti")
+        scored = scored.join(ev.landed_before(batch.sparkSession, table, "id string", batch_id), "id", "left_anti")
         scored.select("id", F.col("p").alias("churn_prob"), F.lit(batch_id + 1).alias("wave")).write.mode(
             "overwrite"
         ).parquet(f"{table}/batch={batch_id}")

@@ -30,6 +30,14 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
+def landed_before(spark: SparkSession, table_dir: str, key: str, batch_id: int) -> DataFrame:
+    """Values of ``key`` that earlier batches landed.  The declared schema also
+    reads a folder that holds nothing but the leftovers of a killed batch."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], key)
+    return spark.read.schema(f"{key}, batch int").parquet(table_dir).filter(F.col("batch") < batch_id).drop("batch")
+
+
 def run_available(query_builder, checkpoint: str):
     """Start a streaming write that processes all data available now, then stops."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -56,9 +64,7 @@ def clean_events_sink(spark: SparkSession, events: DataFrame, table_dir: str, ch
             ).alias("e"),
             F.min("ingest_time").alias("first_ingest_time"),
         ).select("event_id", "e.*", "first_ingest_time")
-        if path_exists(batch.sparkSession, table_dir):
-            earlier = batch.sparkSession.read.parquet(table_dir).filter(F.col("batch") < batch_id).select("event_id")
-            first = first.join(earlier, "event_id", "left_anti")
+        first = first.join(landed_before(batch.sparkSession, table_dir, "event_id long", batch_id), "event_id", "left_anti")
         first.write.mode("overwrite").parquet(_batch_dir(table_dir, batch_id))
 
     run_available(events.writeStream.foreachBatch(land), checkpoint)
@@ -87,9 +93,7 @@ def daily_funnel_stream(spark: SparkSession, events: DataFrame, table_dir: str,
         first = batch.groupBy("event_id").agg(
             F.min_by(F.struct("campaign_id", "event_time", event_type().alias("event_type")), F.col("ingest_time")).alias("e")
         ).select("event_id", "e.*")
-        if path_exists(batch.sparkSession, seen_dir):
-            earlier = batch.sparkSession.read.parquet(seen_dir).filter(F.col("batch") < batch_id).select("event_id")
-            first = first.join(earlier, "event_id", "left_anti")
+        first = first.join(landed_before(batch.sparkSession, seen_dir, "event_id long", batch_id), "event_id", "left_anti")
         first = first.persist()
         first.select("event_id").write.mode("overwrite").parquet(_batch_dir(seen_dir, batch_id))
         deltas = first.groupBy("campaign_id", utc_date("event_time").alias("day"), "event_type").agg(
@@ -109,33 +113,43 @@ def read_daily_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # --- Live risk alerts ----------------------------------------------------------------
 
-ALERT_SCHEMA = "score_id long, id string, scored_at timestamp, churn_prob double"
-ALERT_STATE_SCHEMA = "seen boolean, last_prob double"
+ALERT_SCHEMA = "score_id long, id string, scored_at timestamp, churn_prob double, alerting boolean"
+ALERT_STATE_SCHEMA = "score_id array<long>, scored_at array<long>, churn_prob array<double>"
+ALERT_CUT = 0.5
+
+
+def _alerting(rows: pd.DataFrame) -> pd.Series:
+    """Rows, in time order, that reach the cut when the one before did not."""
+    reached = rows["churn_prob"] >= ALERT_CUT
+    return reached & ~reached.shift(fill_value=False)
 
 
 def _alerts(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per customer: rows in (scored_at, score_id) order; alert when the score
-    reaches the cut and the previous score was below it, null, or absent."""
-    cut = 0.5
-    seen, last = (state.get if state.exists else (False, None))
+    """Per customer: alerts that the new scores add, and earlier ones that a late score takes back."""
     frames = [p for p in pdfs if len(p)]
     if not frames:
         return
-    rows = pd.concat(frames).sort_values(["scored_at", "score_id"], kind="mergesort")
-    out = []
-    for r in rows.itertuples(index=False):
-        prob = None if pd.isna(r.churn_prob) else float(r.churn_prob)
-        prev_low = (not seen) or last is None or last < cut
-        if prob is not None and prob >= cut and prev_low:
-            out.append((int(r.score_id), r.id, r.scored_at, prob))
-        seen, last = True, prob
-    state.update((seen, last))
-    if out:
-        yield pd.DataFrame(out, columns=["score_id", "id", "scored_at", "churn_prob"])
+    ids, times, probs = state.get if state.exists else ([], [], [])
+    known = pd.DataFrame({
+        "score_id": pd.Series(ids, dtype="int64"),
+        "scored_at": pd.to_datetime(pd.Series(times, dtype="int64"), unit="us"),
+        "churn_prob": pd.Series(probs, dtype="float64"),
+    })
+    known["before"] = _alerting(known)
+    rows = pd.concat([known, *(f[["score_id", "scored_at", "churn_prob"]] for f in frames)]) if len(known) else pd.concat(frames).assign(before=False)
+    rows = rows.drop_duplicates("score_id").sort_values(["scored_at", "score_id"])
+    rows["alerting"] = _alerting(rows)
+    state.update((
+        rows["score_id"].tolist(), rows["scored_at"].astype("datetime64[us]").astype("int64").tolist(), rows["churn_prob"].astype("float64").tolist()
+    ))
+    changed = rows[rows["alerting"] != rows["before"].eq(True)]
+    if len(changed):
+        yield changed.assign(id=key[0])[["score_id", "id", "scored_at", "churn_prob", "alerting"]]
 
 
 def live_risk_alerts_stream(spark: SparkSession, scores: DataFrame, table_dir: str, checkpoint: str, model: str = "gbt_tuned") -> None:
-    """Emit each alert once; the last score per customer is kept as state."""
+    """Emit each alert once.  A customer's few scores are kept as state, so one
+    that arrives late takes its place in time and revises the alerts around it."""
     feed = scores.filter(F.col("model_name") == model).select("score_id", "id", "scored_at", "churn_prob")
     alerts = feed.groupBy("id").applyInPandasWithState(
         _alerts, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -148,7 +162,10 @@ def live_risk_alerts_stream(spark: SparkSession, scores: DataFrame, table_dir: s
 
 
 def read_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA + ", batch int").parquet(table_dir).drop("batch")
+    """Alerts that stand, by the last batch that decided on each score."""
+    log = spark.read.schema(ALERT_SCHEMA + ", batch int").parquet(table_dir)
+    last = log.groupBy("score_id").agg(F.max_by(F.struct("id", "scored_at", "churn_prob", "alerting"), "batch").alias("last"))
+    return last.select("score_id", "last.*").where("alerting").drop("alerting")
 
 
 # --- Current scores from the score feed ------------------------------------------
