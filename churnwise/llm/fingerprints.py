@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from churnwise.llm.words import find_words, shingle_sets, text_blocks
 
@@ -31,26 +31,28 @@ _FACTORS = _random.integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(
 _SUMMANDS = _random.integers(0, 2**64, COORDINATES, dtype=np.uint64)
 
 
-def _fingerprints(column: pa.Array) -> Iterator[str]:
+def _signatures(column: pa.Array) -> np.ndarray:
+    """One row of coordinates per text; a text without words has the largest value everywhere."""
+    signature = np.full((len(column), COORDINATES), 0xFFFF, dtype=">u2")
     for block in text_blocks(column):
         sets = shingle_sets(find_words(block), block.rows, SHINGLE)
         some = np.flatnonzero(np.diff(sets.offsets))
-        # A text without words keeps the largest value everywhere.
-        signature = np.full((block.rows, COORDINATES), 0xFFFF, dtype=">u2")
-        if len(some):
-            for i in range(COORDINATES):
-                lowest = np.minimum.reduceat(sets.values * _FACTORS[i] + _SUMMANDS[i], sets.offsets[some])
-                signature[some, i] = (lowest >> np.uint64(16)).astype(np.uint16)
-        digits = signature.tobytes().hex()
-        width = COORDINATES * DIGITS
-        yield from (digits[i : i + width] for i in range(0, len(digits), width))
+        for i in range(COORDINATES if len(some) else 0):
+            lowest = np.minimum.reduceat(sets.values * _FACTORS[i] + _SUMMANDS[i], sets.offsets[some])
+            signature[block.first + some, i] = (lowest >> np.uint64(16)).astype(np.uint16)
+    return signature
+
+
+def _digits(signature: np.ndarray) -> pa.Array:
+    digits, width = signature.tobytes().hex(), COORDINATES * DIGITS
+    return pa.array([digits[i : i + width] for i in range(0, len(digits), width)], type=pa.string())
 
 
 @arrow_udf(StringType())
 def fingerprint(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Fingerprint of each whole text; null and wordless texts have the one of the empty text."""
     for column in texts:
-        yield pa.array(_fingerprints(column), type=pa.string())
+        yield _digits(_signatures(column))
 
 
 def _signature(column: pa.Array) -> np.ndarray:
@@ -64,6 +66,23 @@ def likeness(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array((_signature(left) == _signature(right)).mean(axis=1) if len(left) else np.empty(0))
 
 
+def compare_versions(rows: DataFrame, text_col: str, version_cols: list[str]) -> DataFrame:
+    """Replace a text and other versions of it by their fingerprints, and add
+    ``near_<version>``, the likeness of each version to the text.  All other
+    columns stay.  Everything happens in one pass through one Python worker."""
+    texts = [text_col, *version_cols]
+    kept = [c for c in rows.columns if c not in texts]
+    fields = [*(f for f in rows.schema if f.name in kept), *(StructField(c, StringType()) for c in texts), *(StructField(f"near_{c}", DoubleType()) for c in version_cols)]
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, *others = (_signatures(batch.column(c)) for c in texts)
+            near = [pa.array((own == other).mean(axis=1) if len(own) else np.empty(0)) for other in others]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *map(_digits, (own, *others)), *near], names=[f.name for f in fields])
+
+    return rows.mapInArrow(compared, StructType(fields))
+
+
 def _bands(column: Column) -> Column:
     bands = COORDINATES * DIGITS // BAND_DIGITS
     return F.array(*(F.xxhash64(F.lit(i), F.substring(column, i * BAND_DIGITS + 1, BAND_DIGITS)) for i in range(bands)))

@@ -95,6 +95,9 @@ def test_fingerprints_and_similar_documents(spark):
     assert prints[0] == prints[1] == prints[2] and len(set(map(len, prints))) == 1
     n = len(ODD_TEXTS)
     assert prints[n] == prints[n + 1] != prints[n + 3]
+    near = fingerprints.compare_versions(docs.withColumn("same", F.col("text")), "text", ["same", "source"]).collect()
+    assert {r.near_same for r in near} == {1.0} and {r.text for r in near} == set(prints)
+    assert all(r.near_source < 0.1 for r in near if r.doc_id >= n)
     pairs = {(r.low, r.high): r.similarity for r in fingerprints.similar_documents(docs).collect()}
     assert pairs == {(3, 4): 1.0, (n, n + 2): pytest.approx(196 / 197)}  # "one" and "One" are the same words
 
