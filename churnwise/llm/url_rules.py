@@ -50,7 +50,7 @@ def site_rule(action: str, site: str) -> tuple[str, str, str, list[str]]:
 
 
 def host_word_rule(action: str, word: str) -> tuple[str, str, str, list[str]]:
-    """A rule for hosts that contain the word between punctuation."""
+    """A rule for hosts that contain the word between punctuation; it never looks past the host's end."""
     return word, action, rf"(?s)^(?:[^/]*[^a-z0-9/])?{re.escape(word)}(?:[^a-z0-9]|$)", [word]
 
 
@@ -100,10 +100,9 @@ def judge_urls(
     parted = pages.select(F.col(id_col), host_of(url).alias("host"), path_of(url).alias("path")).withColumn("address", F.concat("host", "path"))
     addresses = parted.select("address").distinct()
     by_site = match_rules(addresses, [site_rule(action, site) for site, action in site_rules.items()])
-    hosts = parted.select(F.col("host").alias("address")).distinct()
-    by_word = match_rules(hosts, [host_word_rule("block", word) for word in host_words])
+    by_word = match_rules(addresses, [host_word_rule("block", word) for word in host_words])
     return (
         parted.join(by_site, "address", "left")
-        .join(by_word.select(F.col("address").alias("host"), F.col("action").alias("fallback")), "host", "left")
+        .join(by_word.select("address", F.col("action").alias("fallback")), "address", "left")
         .select(id_col, "host", "path", "rule", F.coalesce("action", "fallback", F.lit("allow")).alias("verdict"))
     )
