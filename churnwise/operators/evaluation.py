@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.operators.stats import exact_quantiles
 from churnwise.functions.columns import count_at_or_above, exact_grid, zero_div
 
 # 2**20 buckets over [0, 1]: the bucket table stays around a million rows per
@@ -185,17 +186,19 @@ def metrics_report(scored: DataFrame, method: str, threshold: float = 0.5) -> Da
 
 def score_summary_by_class(scored: DataFrame) -> DataFrame:
     """n, mean, median (linear interpolation), sample sd, min and max of the score per class."""
+    rows = scored.filter(F.col("p").isNotNull()).select("y", "p", F.coalesce(F.col("y").cast("string"), F.lit("")).alias("class"))
+    median = exact_quantiles(rows.select("class", F.col("p").alias("value")), [0.5], ["class"])
     return (
-        scored.filter(F.col("p").isNotNull())
-        .groupBy(F.col("y").alias("actual"))
+        rows.groupBy("class", F.col("y").alias("actual"))
         .agg(
-            F.count(F.lit(1)).alias("n"),
+            F.count(F.lit(1)).alias("rows"),
             F.avg("p").alias("mean"),
-            F.percentile("p", 0.5).alias("median"),
             F.stddev_samp("p").alias("sd"),
             F.min("p").alias("min"),
             F.max("p").alias("max"),
         )
+        .join(median.select("class", F.col("quantile").alias("median")), "class")
+        .select("actual", F.col("rows").alias("n"), "mean", "median", "sd", "min", "max")
     )
 
 

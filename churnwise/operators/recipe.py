@@ -16,16 +16,20 @@ from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.operators import features as fe
-from churnwise.sources.schemas import CAPPED_COLUMNS, NUMERIC_COLUMNS
+from churnwise.operators.assemble import align_schema
+from churnwise.sources.schemas import CAPPED_COLUMNS
 
 RESERVED_LEVEL = "new"
 
 
 @dataclass
 class RecipeState:
+    """Fitted statistics; ``inputs`` is the schema of the table they come from, as JSON values."""
+
+    inputs: dict = field(default_factory=dict)
     fences: dict[str, list[float]] = field(default_factory=dict)
     kept: dict[str, list[str]] = field(default_factory=dict)
     levels: dict[str, list[str]] = field(default_factory=dict)
@@ -51,23 +55,17 @@ def engineer(base: DataFrame, state: RecipeState) -> DataFrame:
 
 def apply_recipe(base: DataFrame, state: RecipeState, keep: tuple[str, ...] = ("id", "churn")) -> DataFrame:
     """Model-ready table: ``keep`` columns plus the selected features, imputed
-    with the fitted medians.  Columns absent from ``base`` are added as nulls."""
-    for c in NUMERIC_COLUMNS:
-        if c not in base.columns:
-            base = base.withColumn(c, F.lit(None).cast("double"))
-    if "has_gas" not in base.columns:
-        base = base.withColumn("has_gas", F.lit(None).cast("boolean"))
-    eng = engineer(base, state)
-    for c in state.candidates:
-        if c not in eng.columns:
-            eng = eng.withColumn(c, F.lit(None).cast("double"))
-    imputed = fe.impute_median(eng.select(*[k for k in keep if k in eng.columns], *state.candidates), state.medians)
-    return imputed.select(*[k for k in keep if k in imputed.columns], *state.selected)
+    with the fitted medians.  Columns of the fitted table that ``base`` lacks
+    are added as nulls; columns that it did not have are ignored."""
+    kept = [k for k in keep if k in base.columns]
+    eng = engineer(align_schema(base, T.StructType.fromJson(state.inputs)), state)
+    imputed = fe.impute_median(eng.select(*kept, *state.candidates), state.medians)
+    return imputed.select(*kept, *state.selected)
 
 
 def fit_recipe(base: DataFrame, label: str = "churn", k: int | None = 30) -> RecipeState:
     """Fit every statistic of the recipe on ``base`` (labelled rows)."""
-    state = RecipeState()
+    state = RecipeState(inputs=base.schema.jsonValue())
     state.fences = {c: [lo, hi] for c, (lo, hi) in fe.fit_fences(base, CAPPED_COLUMNS).items()}
     capped = fe.cap_outliers(base, {c: tuple(v) for c, v in state.fences.items()})
     derived = fe.derive_features(capped)

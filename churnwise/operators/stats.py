@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Wanted ranks up to which their table is broadcast (under 10 MB).
+BROADCAST_ROWS = 100_000
+
 
 def long_values(df: DataFrame, cols: Sequence[str], finite_only: bool = False, ids: Sequence[str] = ()) -> DataFrame:
     """Unpivot numeric columns to ``(ids..., column_name, value)`` without nulls
@@ -38,40 +41,37 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], group: Sequence[str
     from churnwise.sources.storage import cut_lineage
 
     g = list(group)
-    vc = long.groupBy(*g, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    # Partition ids are materialised once, so the running counts and the
-    # partition offsets below are computed from the same partitioning.
-    parted = cut_lineage(vc.repartitionByRange(*g, "value").withColumn("_part", F.spark_partition_id()))
-    w_local = Window.partitionBy("_part", *g).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    local = parted.withColumn("_cum", F.sum("cnt").over(w_local))
-    per_part = parted.groupBy("_part", *g).agg(F.sum("cnt").alias("_pc"))
-    w_off = Window.partitionBy(*g).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_part", *g, F.coalesce(F.sum("_pc").over(w_off), F.lit(0)).alias("_off"),
-        F.sum("_pc").over(Window.partitionBy(*g)).alias("n"),
+    counts = long.groupBy(*g, "value").agg(F.count(F.lit(1)).alias("_rows"))
+    # Partition ids are materialised once, so the offsets and the running
+    # counts below are computed from the same partitioning.
+    parted = cut_lineage(counts.repartitionByRange(*g, "value").withColumn("_part", F.spark_partition_id()))
+    before = Window.partitionBy(*g).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition and group.
+    offsets = parted.groupBy("_part", *g).agg(F.sum("_rows").alias("_held")).select(
+        "_part", *g, "_held", F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_first"),
+        F.sum("_held").over(Window.partitionBy(*g)).alias("n"),
+    )
+    # The one or two ranks that each quantile lies between, with the partitions that hold them.
+    wanted = cut_lineage(
+        offsets.withColumn("prob", F.explode(F.array(*(F.lit(float(p)) for p in probs))))
+        .withColumn("_place", (F.col("n") - 1) * F.col("prob"))
+        .withColumn("_rank", F.explode(F.array_distinct(F.array(F.floor("_place"), F.ceil("_place")))))
+        .where("_rank >= _first and _rank < _first + _held").drop("_held")
+    )
+    small = F.broadcast if wanted.count() <= BROADCAST_ROWS else (lambda table: table)
+    # Only partitions that hold a wanted rank are sorted.
+    running = Window.partitionBy("_part", *g).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    sorted_parts = parted.join(small(wanted.select("_part", *g).distinct()), ["_part", *g], "left_semi").withColumn(
+        "_after", F.sum("_rows").over(running)
     )
-    # One row per (partition, group): bounded by partitions x groups.
-    pos = local.join(offsets, ["_part", *g]).select(
-        *g, "value", "n", (F.col("_off") + F.col("_cum") - F.col("cnt")).alias("first_pos"),
-        (F.col("_off") + F.col("_cum") - 1).alias("last_pos"),
+    ends = (
+        sorted_parts.join(small(wanted), ["_part", *g])
+        .where("_rank >= _first + _after - _rows and _rank < _first + _after")
+        .groupBy(*g, "prob", "_place", "n").agg(F.min("value").alias("_low"), F.max("value").alias("_high"))
     )
-    spark = long.sparkSession
-    pf = spark.createDataFrame([(float(p),) for p in probs], "prob double")
-    totals = pos.select(*g, "n").distinct()
-    targets = totals.crossJoin(F.broadcast(pf)).select(
-        *g, "prob", "n", ((F.col("n") - 1) * F.col("prob")).alias("h")
-    ).withColumns({"lo": F.floor("h").cast("long"), "hi": F.ceil("h").cast("long")})
-    lo = targets.join(pos.select(*g, "value", "first_pos", "last_pos"), g).filter(
-        (F.col("lo") >= F.col("first_pos")) & (F.col("lo") <= F.col("last_pos"))
-    ).select(*g, "prob", "n", "h", "lo", F.col("value").alias("v_lo"))
-    hi = targets.join(pos.select(*g, "value", "first_pos", "last_pos"), g).filter(
-        (F.col("hi") >= F.col("first_pos")) & (F.col("hi") <= F.col("last_pos"))
-    ).select(*g, "prob", F.col("value").alias("v_hi"))
-    both = lo.join(hi, [*g, "prob"])
-    frac = F.col("h") - F.col("lo")
     # Interpolate without forming 0 * inf when both order statistics are the same infinity.
-    q = F.when(F.col("v_lo") == F.col("v_hi"), F.col("v_lo")).otherwise(F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo")))
-    return both.select(*g, "prob", q.alias("quantile"), "n")
+    between = F.col("_low") + (F.col("_place") - F.floor("_place")) * (F.col("_high") - F.col("_low"))
+    return ends.select(*g, "prob", F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(between).alias("quantile"), "n")
 
 
 def quantile_wide(long: DataFrame, probs: Sequence[float], names: Sequence[str], group: str = "column_name") -> DataFrame:
@@ -99,24 +99,6 @@ def medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     return {c: found.get(c) for c in cols}
 
 
-def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict[tuple[str, str], float | None]:
-    """Pearson correlation of each pair in one aggregate; null when either
-    side is constant over the rows."""
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [
-            guarded_corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}"),
-            F.stddev_samp(F.col(a).cast("double")).alias(f"sa{i}"),
-            F.stddev_samp(F.col(b).cast("double")).alias(f"sb{i}"),
-        ]
-    row = df.agg(*aggs).first()
-    out: dict[tuple[str, str], float | None] = {}
-    for i, pair in enumerate(pairs):
-        sa, sb, c = row[f"sa{i}"], row[f"sb{i}"], row[f"c{i}"]
-        out[pair] = None if (not sa or not sb or c is None or math.isnan(c)) else float(c)
-    return out
-
-
 def pearson_from_moments(cov: Column, sd_a: Column, sd_b: Column) -> Column:
     """Pearson correlation from an already aggregated sample covariance and
     the two sample deviations; null when either side is constant or holds an infinity."""

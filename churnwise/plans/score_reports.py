@@ -16,13 +16,20 @@ from churnwise.operators.assemble import current_scores as _current_scores
 from churnwise.plans import inputs
 from churnwise.plans.campaign_economics import sensitivity_grid
 from churnwise.plans.sql_common import scored_set_sql, target_counts_sql, thresholds_sql, with_ctes
-from churnwise.sources.storage import group_dir, publish_tables, read_published
+from churnwise.sources.storage import current_version, group_dir, publish_tables, read_published
 from churnwise.sources.tables import read_table
 
 
 def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current score per model and customer, merged from all delivered rows."""
-    return _current_scores(read_table(spark, data_dir, "churn_scores"))
+    """Merge the delivered rows into the stored current score per model and
+    customer.  A row delivered again changes nothing, and a stopped run leaves
+    the table as it was."""
+    root = group_dir(spark, data_dir, "current_scores")
+    rows = read_table(spark, data_dir, "churn_scores").select("model_name", "id", "score_id", "scored_at", "churn_prob")
+    if current_version(spark, root):
+        rows = rows.unionByName(read_published(spark, root, "scores"))
+    publish_tables(spark, root, {"scores": _current_scores(rows)})
+    return read_published(spark, root, "scores")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
