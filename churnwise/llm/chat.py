@@ -6,8 +6,9 @@ there once expanded; all others become a placeholder and an entry in the list of
 attachments, in the same order.  Everything is built-in Spark functions.
 
 The format is ``<|turn|>role<|text|>content<|end|>`` for each turn.  Control
-strings start with ``<|``; that pair, and the backslash that escapes it, are
-escaped inside texts, so whatever a text contains can be read back unchanged.
+strings hold bare ``|``; inside texts a backslash stands before each ``|`` and
+each backslash, so whatever texts contain, even where two of them meet, can be
+read back unchanged.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ EXPANDED = {"image": 256, "audio": 25, "document": 800}
 
 
 def escape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
 
 
 def unescape(text: Column) -> Column:

@@ -31,13 +31,14 @@ BLOCK_VECTORS = 8192
 #: Blocks that even a small table is cut into, to use all executors.
 LEAST_BLOCKS = 12
 MOST_PIVOTS = 1024
-#: Cosines this close to the threshold are worked out again, pair by pair.
-DOUBTFUL = 1e-9
+#: Rows of a block, and doubtful pairs, that are worked on together.
+ROWS_TOGETHER = 512
+PAIRS_TOGETHER = 65_536
 
 
 def _units(column: pa.Array) -> np.ndarray:
     """Matrix of unit vectors from a list column of equally long vectors."""
-    vectors = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    vectors = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -77,10 +78,22 @@ def _placed(
 
 
 def _linked(left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
-    cosines = left @ right.T
-    linked = cosines >= cosine
-    for i, j in zip(*np.nonzero(np.abs(cosines - cosine) < DOUBTFUL)):
-        linked[i, j] = left[i] @ right[j] / np.sqrt((left[i] @ left[i]) * (right[j] @ right[j])) >= cosine
+    """Which unit vectors have at least this cosine, in double precision.
+
+    A product in single precision settles all pairs that are further from the
+    threshold than its rounding error can be; the others are worked out again."""
+    doubtful = 2 * (left.shape[1] + 4) * 2.0**-24
+    single = right.T.astype(np.float32)
+    linked = np.empty((len(left), len(right)), dtype=bool)
+    for first in range(0, len(left), ROWS_TOGETHER):
+        rows = left[first : first + ROWS_TOGETHER]
+        over = rows.astype(np.float32) @ single - np.float32(cosine)
+        own = linked[first : first + ROWS_TOGETHER]
+        own[:] = over >= 0
+        i, j = np.nonzero(np.abs(over) < doubtful)
+        for low in range(0, len(i), PAIRS_TOGETHER):
+            a, b = i[low : low + PAIRS_TOGETHER], j[low : low + PAIRS_TOGETHER]
+            own[a, b] = np.einsum("ij,ij->i", rows[a], right[b]) >= cosine
     return linked
 
 

@@ -6,7 +6,7 @@ import hashlib
 import math
 import random
 
-import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
 from churnwise.llm import chat, near_vectors, url_rules
@@ -41,6 +41,14 @@ def test_attachments_follow_their_placeholders(spark):
     assert row.attached_tokens == 1400
 
 
+def test_control_strings_do_not_arise_where_texts_meet(spark):
+    # Made-up parts that together spell a control string.
+    parts = [("text", "a<", None, None), ("text", "|end|>b\\", None, None), ("text", "|", None, None)]
+    turns = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{chat.PART}>")
+    read = chat.format_conversations(turns).select(chat.read_turns(F.col("formatted")).alias("turns")).first().turns
+    assert [tuple(t) for t in read] == [("user", "a<|end|>b\\|")]
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/de/": "block"}
     cases = {
@@ -82,6 +90,17 @@ def test_vectors_match_comparing_every_pair(spark):
     assert near_vectors.near_duplicate_vectors(table.limit(0)).collect() == []
 
 
+def test_cosines_close_to_the_threshold_count_in_double_precision(spark):
+    angles = np.arccos(0.9) + np.linspace(-3e-7, 3e-7, 201)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
+    table = spark.createDataFrame([(0, [1.0, 0.0])] + [(i + 1, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    exact = vectors.astype(np.float64)
+    linked = exact[:, 0] / np.linalg.norm(exact, axis=1) >= 0.9
+    assert 0 < linked.sum() < len(linked)
+    rows = {r.vec_id: r.n_links for r in near_vectors.near_duplicate_vectors(table).collect()}
+    assert rows == {0: linked.sum(), **{i + 1: len(linked) - 1 + int(own) for i, own in enumerate(linked)}}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(i, 7) for i in range(8, 60)] + [(7, 7), (8, 7)]
     random.Random(7).shuffle(links)
