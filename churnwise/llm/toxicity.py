@@ -185,13 +185,30 @@ def _first_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for block in text_blocks(batch.column("text"))
             for sets in [shingle_sets(find_words(block), block.rows, 5)]
         ] or [np.empty(0, np.uint64)])
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kin.view(np.int64))], names=["text", "label", "kin"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kin.view(np.int64))], names=["spread", "text", "label", "kin"])
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+def _with_votes(rows: DataFrame, total: int) -> DataFrame:
+    """Add ``vote``: one, shared by all rows of a ``kin``.
+
+    Kin with more than a thousandth of all rows, fewer than a thousand, are
+    broadcast; their rows then join on ``spread`` instead and meet in no task."""
+    kin = cut_lineage(rows.groupBy("kin").agg(F.count("*").alias("n")))
+    large = F.broadcast(kin.where(F.col("n") * 1000 > total).select("kin", (1 / F.col("n")).alias("large_vote")))
+    key = F.when(F.col("large_vote").isNull(), F.col("kin")).otherwise(F.col("spread"))
+    return (
+        rows.join(large, "kin", "left").withColumn("key", key)
+        .join(kin.select(F.col("kin").alias("key"), (1 / F.col("n")).alias("own_vote")), "key", "left")
+        .select("text", "label", F.coalesce("large_vote", "own_vote").alias("vote"))
+    )
+
+
+def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from every labelled document (1: toxic, 0: not; other labels and
-    nulls are left out).  Without any, every text gets a probability of a half."""
+    nulls are left out).  Without any, every text gets a probability of a half.
+    The id only deals out the work."""
     rows = labelled.select(
+        F.xxhash64(id_col).alias("spread"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.col(label_col).cast("long").alias("label")
     ).where("label in (0, 1)")
     slots = (len(BEGINNINGS) + 1) << SLOT_BITS
@@ -199,9 +216,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     model = ToxicityModel(np.zeros(slots, np.float32), np.zeros(slots, np.float32), (positive + 0.5) / (total + 1))
     if not total:
         return model
-    rows = rows.mapInArrow(_first_shingle, "text string, label long, kin long")
-    kin = rows.groupBy("kin").agg((1 / F.count("*")).alias("vote"))
-    rows = cut_lineage(rows.join(kin, "kin").select("text", "label", "vote"))
+    rows = cut_lineage(_with_votes(rows.mapInArrow(_first_shingle, "spread long, text string, label long, kin long"), total))
     # At most one row per slot reaches the driver: three times 2**19.
     counts = (
         rows.mapInArrow(_counted, "slot long, seen double, toxic double")

@@ -192,6 +192,13 @@ def test_classifiers_without_labels_give_a_half(spark):
     assert {r.quality for r in quality.score_quality(docs, quality.fit_quality(docs, none)).collect()} == {0.5}
 
 
+def test_near_copies_share_one_vote(spark):
+    kin = [1] * 1500 + [2] * 2 + list(range(10, 1510))
+    rows = spark.createDataFrame([(i, "x", i % 2, k) for i, k in enumerate(kin)], "spread long, text string, label long, kin long")
+    votes = toxicity._with_votes(rows, len(kin)).groupBy("vote").count().collect()
+    assert {round(1 / r.vote): r["count"] for r in votes} == {1500: 1500, 2: 2, 1: 1500}
+
+
 def test_maximal_segments_match_their_definition():
     import numpy as np
 
