@@ -193,7 +193,7 @@ def _with_votes(rows: DataFrame, total: int) -> DataFrame:
 
     Kin with more than a thousandth of all rows, fewer than a thousand, are
     broadcast; their rows then join on ``spread`` instead and meet in no task."""
-    kin = cut_lineage(rows.groupBy("kin").agg(F.count("*").alias("n")))
+    kin = rows.groupBy("kin").agg(F.count("*").alias("n"))
     large = F.broadcast(kin.where(F.col("n") * 1000 > total).select("kin", (1 / F.col("n")).alias("large_vote")))
     key = F.when(F.col("large_vote").isNull(), F.col("kin")).otherwise(F.col("spread"))
     return (
