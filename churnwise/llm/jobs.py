@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.byte_bpe import decode_ids, encode_texts
+from churnwise.llm.labelled import labelled_texts
 from churnwise.llm.mixing import count_words, mix_documents, token_targets
 from churnwise.llm.near_duplicates import near_duplicate_groups
 from churnwise.llm.near_vectors import near_duplicate_vectors
@@ -70,7 +71,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     apart = held_out("doc_id", 3, 1)
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~apart)
-    scores = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    scores = score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels, "toxic")))
     return scores.select("doc_id", apart.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
 
 
@@ -79,7 +80,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     apart = held_out("doc_id", 5, 0)
     labels = _table(spark, data_dir, "labels").select("doc_id", "quality").where(~apart)
-    scores = score_quality(docs, fit_quality(docs, docs.join(labels, "doc_id")))
+    scores = score_quality(docs, fit_quality(docs, labelled_texts(docs, labels, "quality")))
     return scores.select("doc_id", apart.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= GOOD).cast("int").alias("predicted"))
 
 

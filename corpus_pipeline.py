@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.byte_bpe import encode_texts
 from churnwise.llm.jobs import GOOD, TOXIC
+from churnwise.llm.labelled import labelled_texts
 from churnwise.llm.mixing import count_words, mix_documents, token_targets
 from churnwise.llm.near_duplicates import near_duplicate_groups
 from churnwise.llm.quality import fit_quality, score_quality
@@ -19,8 +20,8 @@ from churnwise.llm.toxicity import fit_toxicity, score_toxicity
 from churnwise.sources.storage import group_dir, new_version
 
 
-def _labels(spark: SparkSession, sf_dir: str, column: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet").select("doc_id", F.col(column).alias("label"))
+def _labelled(spark: SparkSession, texts: DataFrame, sf_dir: str, column: str) -> DataFrame:
+    return labelled_texts(texts, spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet"), column)
 
 
 def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -31,14 +32,14 @@ def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     texts = docs.select("doc_id", "text")
-    model = fit_quality(texts, texts.join(_labels(spark, sf_dir, "quality"), "doc_id"), label_col="label")
+    model = fit_quality(texts, _labelled(spark, texts, sf_dir, "quality"))
     return _kept(docs, score_quality(texts, model).where(F.col("quality") >= GOOD))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with toxic passages."""
     texts = docs.select("doc_id", "text")
-    model = fit_toxicity(texts.join(_labels(spark, sf_dir, "toxic"), "doc_id"), label_col="label")
+    model = fit_toxicity(_labelled(spark, texts, sf_dir, "toxic"))
     return _kept(docs, score_toxicity(texts, model).where(F.col("toxicity") < TOXIC))
 
 

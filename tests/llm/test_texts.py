@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from churnwise.llm import byte_bpe, fingerprints, mixing, near_duplicates, quality, token_lengths, toxicity
+from churnwise.llm import byte_bpe, fingerprints, labelled, mixing, near_duplicates, quality, token_lengths, toxicity
 
 WORDS = "river stone letter garden winter paper bridge silver morning window candle market silent harbour".split()
 
@@ -192,6 +192,14 @@ def test_classifiers_without_labels_give_a_half(spark):
     assert {r.quality for r in quality.score_quality(docs, quality.fit_quality(docs, none)).collect()} == {0.5}
 
 
+def test_labels_are_bounded_and_count_once(spark):
+    docs = _documents(spark, ["a"] * 2000)
+    labels = spark.createDataFrame([(i, i % 2 if i % 5 else None, "x") for i in [*range(3000), *range(3000)]], "doc_id long, toxic int, text string")
+    assert labelled.labelled_texts(docs, labels, "toxic").count() == 1600
+    few = labelled.labelled_texts(docs, labels, "toxic", most=600)
+    assert 300 < few.count() < 500 and few.columns == ["doc_id", "text", "toxic"]
+
+
 def test_near_copies_share_one_vote(spark):
     kin = [1] * 1500 + [2] * 2 + list(range(10, 1510))
     rows = spark.createDataFrame([(i, "x", i % 2, k) for i, k in enumerate(kin)], "spread long, text string, label long, kin long")
