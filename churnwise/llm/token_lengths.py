@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.byte_bpe import encode_texts
+from churnwise.sources.storage import cut_lineage
 
 #: Lengths that are summed up together before sums run across them.
 STRIDE = 1024
@@ -19,9 +20,9 @@ STRIDE = 1024
 
 def length_histogram(docs: DataFrame, ranks_path: str | None = None, text_col: str = "text") -> DataFrame:
     """Return ``n_tokens, documents``: how many texts have each encoded length.
-    A null text has length 0."""
+    A null text has length 0.  The counts are stored, so texts are encoded once."""
     encoded = encode_texts(docs.select(F.col(text_col).alias("text")), ranks_path, ids_col="ids")
-    return encoded.groupBy((F.octet_length("ids") / 4).cast("long").alias("n_tokens")).agg(F.count("*").alias("documents"))
+    return cut_lineage(encoded.groupBy((F.octet_length("ids") / 4).cast("long").alias("n_tokens")).agg(F.count("*").alias("documents")))
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:
