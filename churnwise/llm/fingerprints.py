@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
+from churnwise.llm.near_duplicates import band_families, chunk_pairs, common_shingles
 from churnwise.llm.words import find_words, shingle_sets, text_blocks
+from churnwise.sources.storage import cut_lineage
 
 COORDINATES = 128
 SHINGLE = 5
@@ -96,27 +98,51 @@ def _shingles(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([own.view(np.int64) for s in sets for own in np.split(s.values, s.offsets[1:-1])], type=pa.list_(pa.int64()))
 
 
-def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
-    """Pairs ``low, high, similarity`` of a text and another that resembles it.
+def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Return ``<id_col>, first`` for every document: the smallest id that has the same text.
+
+    A null text counts as empty.  ``first`` is null if no document with the text has an id.
+    """
+    same = F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)
+    texts = docs.select(F.col(id_col).alias("doc"), same.alias("same"))
+    firsts = texts.groupBy("same").agg(F.min("doc").alias("first"))
+    return texts.join(firsts, "same").select(F.col("doc").alias(id_col), "first")
+
 
-    Equal texts count as one, named by its smallest id.  In each band of
-    fingerprint digits, every text is paired with the smallest id there; a pair
-    is returned if the full shingle sets share at least ``percent`` of their
-    union.  Texts without words are paired with nothing.
+def _similar(key: tuple[pa.Scalar, ...], group: pa.Table, percent: int) -> pa.Table:
+    """Similar pairs between two chunks of a family, or within one."""
+    _, low, high = (part.as_py() for part in key)
+    docs, common, union = common_shingles(group)
+    own = group.column("own").to_numpy()
+    wanted = np.triu(np.ones(common.shape, dtype=bool), 1)
+    if low != high:
+        wanted &= own[:, None] != own[None, :]
+    a, b = np.nonzero(wanted & (100 * common >= percent * union))
+    return pa.table({"a": docs[a], "b": docs[b], "similarity": common[a, b] / union[a, b]})
+
+
+def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+    """All pairs ``low, high, similarity`` of different texts that resemble each other.
+
+    Equal texts count as one, named by its smallest id; :func:`exact_copies`
+    tells which documents that stands for.  Texts that share a band of
+    fingerprint digits, directly or through others, form a family.  All texts
+    of a family are compared, and a pair is returned if the full shingle sets
+    share at least ``percent`` of their union.  Texts without words are paired
+    with nothing.  A text whose documents all lack an id is named null.
     """
-    texts = (
-        docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    # Ids may be missing or name several texts, so each text gets a number of its own.
+    texts = cut_lineage(
+        texts.groupBy(F.sha2("text", 256)).agg(F.min("id").alias("name"), F.first("text").alias("text"))
+        .select(F.monotonically_increasing_id().alias("doc"), "name", "text")
     )
-    firsts = texts.groupBy(F.sha2("text", 256).alias("same")).agg(F.min("doc").alias("doc")).select("doc")
-    texts = texts.join(firsts, "doc", "left_semi").dropDuplicates(["doc"])
-    banded = texts.select("doc", F.explode(_bands(fingerprint("text"))).alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("doc").alias("low"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = banded.join(leaders, "band").where("doc > low").select("low", F.col("doc").alias("high")).distinct()
-    shingles = texts.select("doc", _shingles("text").alias("shingles"))
-    both = (
-        pairs.join(shingles.withColumnsRenamed({"doc": "low", "shingles": "of_low"}), "low")
-        .join(shingles.withColumnsRenamed({"doc": "high", "shingles": "of_high"}), "high")
+    prints = cut_lineage(texts.select("doc", _bands(fingerprint("text")).alias("bands"), F.size(_shingles("text")).alias("n_shingles")))
+    families = band_families(prints.select("doc", F.explode("bands").alias("band")))
+    members = cut_lineage(families.join(prints.select("doc", "n_shingles"), "doc"))
+    pairs = chunk_pairs(texts.select("doc", "text"), members, SHINGLE).applyInArrow(
+        lambda key, group: _similar(key, group, percent), "a long, b long, similarity double"
     )
-    common = F.size(F.array_intersect("of_low", "of_high"))
-    union = F.size("of_low") + F.size("of_high") - common
-    return both.where(100 * common >= percent * union).select("low", "high", (common / union).alias("similarity"))
+    name = lambda column: texts.select(F.col("doc").alias(column), F.col("name").alias(f"name_{column}"))
+    names = F.sort_array(F.array("name_a", "name_b"))
+    return pairs.join(name("a"), "a").join(name("b"), "b").select(names[0].alias("low"), names[1].alias("high"), "similarity")

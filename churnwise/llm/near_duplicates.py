@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from churnwise.llm.components import connected_components
 from churnwise.llm.words import ShingleSets, find_words, mix, per_row, shingle_sets, text_blocks
@@ -123,8 +124,8 @@ def spanning_links(linked: np.ndarray) -> np.ndarray:
         lowest = new
 
 
-def _confirmed(group: pa.Table, percent: int) -> pa.Table:
-    """Links that span the documents of two chunks whose sets are similar enough."""
+def common_shingles(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents of a group, and for each pair the sizes of the common part and of the union of their sets."""
     shingles = group.column("shingles").combine_chunks()
     docs = group.column("doc").to_numpy()
     values, sizes = shingles.flatten().to_numpy(), np.diff(shingles.offsets.to_numpy())
@@ -141,12 +142,50 @@ def _confirmed(group: pa.Table, percent: int) -> pa.Table:
         present = np.zeros((len(docs), 1 << 14), dtype=np.float32)
         present[owner[own], column[own] - low] = 1
         common += (present @ present.T).astype(np.int64)
-    union = sizes[:, None] + sizes[None, :] - common
+    return docs, common, sizes[:, None] + sizes[None, :] - common
+
+
+def _confirmed(group: pa.Table, percent: int) -> pa.Table:
+    """Links that span the documents of two chunks whose sets are similar enough."""
+    docs, common, union = common_shingles(group)
     lowest = spanning_links(100 * common >= percent * union)
     tied = np.flatnonzero(lowest != np.arange(len(docs)))
     return pa.table({"a": docs[tied], "b": docs[lowest[tied]]})
 
 
+def band_families(banded: DataFrame) -> DataFrame:
+    """Return ``doc, family`` for every document of ``doc, band`` that shares a
+    band with another one.  Whatever shares bands, directly or through others,
+    is one family."""
+    shared = banded.groupBy("band").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    ties = banded.join(shared, "band").where("doc > leader").select("doc", "leader").distinct()
+    families = connected_components(ties)
+    return families.unionByName(
+        families.select(F.col("component").alias("node"), "component").distinct()
+    ).withColumnsRenamed({"node": "doc", "component": "family"})
+
+
+def chunk_pairs(source: DataFrame, members: DataFrame, shingle: int) -> GroupedData:
+    """Full shingle sets of ``source`` (``doc, text``), grouped by ``family`` and each pair of its chunks.
+
+    ``members`` has ``doc, family, n_shingles``.  Every two documents of a
+    family meet in some group, each chunk also with itself."""
+    sizes = members.groupBy("family").agg(
+        F.ceil(F.greatest(F.count("*") / CHUNK_DOCUMENTS, F.sum("n_shingles") / CHUNK_SHINGLES)).cast("int").alias("chunks")
+    )
+    sets = (
+        source.join(members.select("doc", "family").join(sizes, "family"), "doc")
+        .select("doc", "family", "chunks", "text")
+        .mapInArrow(lambda batches: _full_sets(batches, shingle), "doc long, family long, chunks int, shingles array<long>")
+    )
+    own = F.pmod(F.xxhash64("doc"), F.col("chunks")).cast("int")
+    return (
+        sets.withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .groupBy("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -165,28 +204,10 @@ def near_duplicate_groups(
     ))
     some = sketches.where("n_shingles > 0")
     firsts = some.groupBy("set_a", "set_b").agg(F.min("doc").alias("first"), F.min_by("bands", "doc").alias("bands"))
-    banded = firsts.select("first", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("first").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    ties = banded.join(shared, "band").where("first > leader").select("first", "leader").distinct()
-    families = connected_components(ties)
-    members = families.unionByName(
-        families.select(F.col("component").alias("node"), "component").distinct()
-    ).withColumnsRenamed({"node": "doc", "component": "family"})
-    members = cut_lineage(members.join(some.select("doc", "n_shingles"), "doc").distinct())
-    sizes = members.groupBy("family").agg(
-        F.ceil(F.greatest(F.count("*") / CHUNK_DOCUMENTS, F.sum("n_shingles") / CHUNK_SHINGLES)).cast("int").alias("chunks")
-    )
-    sets = (
-        source.join(members.select("doc", "family").join(sizes, "family"), "doc")
-        .select("doc", "family", "chunks", "text")
-        .mapInArrow(lambda batches: _full_sets(batches, shingle), "doc long, family long, chunks int, shingles array<long>")
-    )
-    own = F.pmod(F.xxhash64("doc"), F.col("chunks")).cast("int")
-    links = (
-        sets.withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .groupBy("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .applyInArrow(lambda group: _confirmed(group.select(["doc", "shingles"]), percent), "a long, b long")
+    families = band_families(firsts.select(F.col("first").alias("doc"), F.explode("bands").alias("band")))
+    members = cut_lineage(families.join(some.select("doc", "n_shingles"), "doc").distinct())
+    links = chunk_pairs(source, members, shingle).applyInArrow(
+        lambda group: _confirmed(group.select(["doc", "shingles"]), percent), "a long, b long"
     )
     groups = connected_components(links)
     named = (

@@ -28,13 +28,18 @@ def _documents(spark, texts: list[str | None]):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, size string, component long")
 
 
-def _groups(texts: list[str | None], shingle: int) -> list[int]:
-    """Smallest index reachable by links, comparing every pair."""
+def _sets(texts: list[str | None], shingle: int) -> list[set]:
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
         runs = {tuple(words[i : i + shingle]) for i in range(len(words) - shingle + 1)}
         sets.append(runs or ({tuple(words)} if words else set()))
+    return sets
+
+
+def _groups(texts: list[str | None], shingle: int) -> list[int]:
+    """Smallest index reachable by links, comparing every pair."""
+    sets = _sets(texts, shingle)
     lowest = list(range(len(texts)))
     changed = True
     while changed:
@@ -102,6 +107,35 @@ def test_fingerprints_and_similar_documents(spark):
     assert pairs == {(3, 4): 1.0, (n, n + 2): pytest.approx(196 / 197)}  # "one" and "One" are the same words
 
 
+def test_similar_documents_match_comparing_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CHUNK_DOCUMENTS", 16)
+    rng = random.Random(8)
+    base = _sentence(rng, 220).split()
+    texts = []
+    for i in range(70):
+        copy = list(base)
+        for at in rng.sample(range(220), 2 + i % 2):
+            copy[at] = _sentence(rng, 1)
+        texts.append(" ".join(copy))
+    sets = _sets(texts, 5)
+    shares = {(i, j): len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for j in range(70) for i in range(j)}
+    expected = {pair: share for pair, share in shares.items() if share >= 0.8}
+    assert 100 < len(expected) < len(shares)
+    rows = fingerprints.similar_documents(_documents(spark, texts)).collect()
+    assert len(rows) == len(expected)
+    assert {(r.low, r.high): r.similarity for r in rows} == pytest.approx(expected)
+
+
+def test_similar_documents_with_missing_and_repeated_ids(spark):
+    base = _sentence(random.Random(9), 100)
+    rows = [(3, base), (2, base), (None, base), (2, base + " a"), (None, base + " b"), (None, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    pairs = [(r.low, r.high) for r in fingerprints.similar_documents(docs).collect()]
+    assert sorted(pairs, key=str) == [(2, 2), (None, 2), (None, 2)]
+    copies = [tuple(r) for r in fingerprints.exact_copies(docs).collect()]
+    assert sorted(copies, key=str) == [(2, 2), (2, 2), (3, 2), (7, 7), (None, 2), (None, 7), (None, None)]
+
+
 def test_byte_bpe_encodes_like_the_public_library_and_decodes_back(spark):
     tokens = byte_bpe.read_ranks(byte_bpe.default_ranks_path())
     expected = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
