@@ -24,28 +24,36 @@ def _labelled(spark: SparkSession, texts: DataFrame, sf_dir: str, column: str) -
     return labelled_texts(texts, spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet"), column)
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among those decided to stay."""
-    return docs.join(decisions.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as one value, to be scored under: ids may be missing or repeated, and every row is decided by itself."""
+    return docs.select(F.struct("*").alias("row"), "text")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     texts = docs.select("doc_id", "text")
     model = fit_quality(texts, _labelled(spark, texts, sf_dir, "quality"))
-    return _kept(docs, score_quality(texts, model).where(F.col("quality") >= GOOD))
+    return score_quality(_whole_rows(docs), model, id_col="row").where(F.col("quality") >= GOOD).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with toxic passages."""
     texts = docs.select("doc_id", "text")
     model = fit_toxicity(_labelled(spark, texts, sf_dir, "toxic"))
-    return _kept(docs, score_toxicity(texts, model).where(F.col("toxicity") < TOXIC))
+    return score_toxicity(_whole_rows(docs), model, id_col="row").where(F.col("toxicity") < TOXIC).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies (five-word shingles, similarity 0.8)."""
-    return _kept(docs, near_duplicate_groups(docs).where("kept"))
+    """Keep one document of each group of near copies (five-word shingles, similarity 0.8): the one with the smallest id.
+
+    Ids may be missing or repeated, so rows are stored with a number of their own first."""
+    folder = f"{group_dir(spark, sf_dir, 'numbered_documents')}/{new_version()}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = near_duplicate_groups(numbered, id_col="_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
