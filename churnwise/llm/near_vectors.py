@@ -137,17 +137,22 @@ def near_duplicate_vectors(
 
     Vectors are linked if their cosine, in double precision, is at least
     ``cosine`` (above 0).  ``component_id`` is the smallest id reachable by
-    links; the vector with that id is ``kept``.  Vectors that are null, empty,
-    all zero, or hold a null or a non-finite number are linked with nothing, and
-    so are vectors of different length.  Ids must be integers, unique and not
-    null.  Other columns are ignored.
+    links, and null if none of these vectors has an id; one vector with that id
+    is ``kept``.  Vectors that are null, empty, all zero, or hold a null or a
+    non-finite number are linked with nothing, and so are vectors of different
+    length.  Ids must be integers; they may be null or repeated, and every row
+    is a vector of its own.  Other columns are ignored.
     """
-    source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    # Rows are compared under a stored number of their own.
+    numbered = cut_lineage(vectors.select(
+        F.monotonically_increasing_id().alias("id"), F.col(id_col).cast("long").alias("given"), F.col(vector_col).alias("vector")
+    ))
+    source = numbered.select("id", F.col("vector").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = source.where(finite & F.exists("vector", lambda x: x != 0))
     count = usable.count()
     block = min(BLOCK_VECTORS, count // LEAST_BLOCKS + 1)
-    # A bounded number of pivots, picked by a hash of the id.
+    # A bounded number of pivots, picked by a hash of the row number.
     chosen = usable.orderBy(F.xxhash64("id"), "id").limit(min(MOST_PIVOTS, count // block + 1)).toArrow().column("vector").to_pylist()
     pivots: dict[int, tuple[int, np.ndarray]] = {}
     for size in sorted({len(v) for v in chosen}):
@@ -170,8 +175,19 @@ def near_duplicate_vectors(
     )
     groups = connected_components(compared.select("id", "lowest")).withColumnRenamed("node", "id")
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
-    component = F.coalesce("component", "id")
-    return source.select("id").join(links, "id", "left").join(groups, "id", "left").select(
-        F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"), (component == F.col("id")).alias("kept"),
+    rows = cut_lineage(numbered.select("id", "given").join(links, "id", "left").join(groups, "id", "left").select(
+        "id", "given", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component")
+    ))
+    order = F.struct(F.col("given").isNull(), "given", "id")
+    firsts = cut_lineage(
+        rows.groupBy("component").agg(F.min_by(F.struct("given", "id"), order).alias("first"), F.count("*").alias("n")).where("n > 1")
+    )
+    # Groups with over a thousandth of the vectors, fewer than a thousand, are broadcast, so their rows meet in no task.
+    large = F.col("n") * 1000 > count
+    of_large = F.broadcast(firsts.where(large).select("component", F.col("first").alias("of_large")))
+    of_other = firsts.where(~large).select(F.col("component").alias("key"), F.col("first").alias("of_other"))
+    key = F.when(F.col("of_large").isNull(), F.col("component")).otherwise(-1 - F.col("id"))
+    first = F.coalesce("of_large", "of_other", F.struct("given", "id"))
+    return rows.join(of_large, "component", "left").withColumn("key", key).join(of_other, "key", "left").select(
+        F.col("given").alias(id_col), "n_links", first["given"].alias("component_id"), (first["id"] == F.col("id")).alias("kept")
     )

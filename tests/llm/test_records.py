@@ -90,6 +90,16 @@ def test_vectors_match_comparing_every_pair(spark):
     assert near_vectors.near_duplicate_vectors(table.limit(0)).collect() == []
 
 
+def test_vectors_with_missing_and_repeated_ids(spark):
+    rows = [(None, [1.0, 0.0]), (7, [1.0, 0.0]), (7, [2.0, 0.0]), (5, [0.0, 1.0]), (5, [0.0, -1.0]), (None, [-1.0, 0.0]), (None, [-2.0, 0.0]), (None, None)]
+    got = near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert dict(got.dtypes) == {"vec_id": "bigint", "n_links": "bigint", "component_id": "bigint", "kept": "boolean"}
+    found = sorted((tuple(r) for r in got.collect()), key=str)
+    same = [(None, 2, 7), (7, 2, 7), (7, 2, 7), (5, 0, 5), (5, 0, 5), (None, 1, None), (None, 1, None), (None, 0, None)]
+    assert sorted((r[:3] for r in found), key=str) == sorted(same, key=str)
+    assert sorted((r[:3] for r in found if r[3]), key=str) == sorted([(7, 2, 7), (5, 0, 5), (5, 0, 5), (None, 1, None), (None, 0, None)], key=str)
+
+
 def test_cosines_close_to_the_threshold_count_in_double_precision(spark):
     angles = np.arccos(0.9) + np.linspace(-3e-7, 3e-7, 201)
     vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
