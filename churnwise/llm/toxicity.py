@@ -97,8 +97,8 @@ def word_scores(words: Words, model: ToxicityModel, vote: np.ndarray | float = 0
         chance = (model.toxic[slots] - vote * label + PRIOR_DOCUMENTS * chance) / (model.seen[slots] - vote + PRIOR_DOCUMENTS)
         chance = np.clip(chance, 1e-6, 1 - 1e-6)
     scores = np.log(chance / (1 - chance)) - np.log(model.rate / (1 - model.rate)) - DRIFT
-    # A word that is merely repeated adds no evidence.
-    scores[1:][words.hash[1:] == words.hash[:-1]] = -DRIFT
+    # A word that is merely repeated within its text adds no evidence.
+    scores[1:][(words.hash[1:] == words.hash[:-1]) & (words.row[1:] == words.row[:-1])] = -DRIFT
     return scores
 
 

@@ -219,6 +219,15 @@ def test_classifiers_tell_held_out_documents_apart(spark, kind):
     assert len(rows) == len(texts) + len(ODD_TEXTS)
 
 
+def test_equal_texts_are_equally_toxic_whatever_stands_before_them(spark):
+    rng = random.Random(13)
+    # A made-up insult, planted in half of the documents.
+    train = _documents(spark, [("zorgblat " if i % 2 else "") + _sentence(rng, 20) for i in range(200)]).withColumn("toxic", F.col("doc_id") % 2)
+    docs = _documents(spark, ["zorgblat"] * 50 + ["harmless"]).coalesce(1)
+    scores = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(train)).collect()}
+    assert len({scores[i] for i in range(50)}) == 1 and scores[0] > scores[50]
+
+
 def test_classifiers_without_labels_give_a_half(spark):
     docs = _documents(spark, ["some text", None])
     none = docs.limit(0).withColumn("toxic", F.lit(1)).withColumn("quality", F.lit(1))
