@@ -20,6 +20,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,11 @@ from pyspark.sql.functions import arrow_udf
 
 #: The pattern that the rank files of this kind of vocabulary are used with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words that a worker remembers at most before it starts afresh (about 50 MB).
-REMEMBERED_WORDS = 250_000
+#: Bytes of encoded words that a worker remembers before it starts afresh, and characters of a word worth remembering.
+REMEMBERED_BYTES = 48 << 20
+REMEMBERED_LENGTH = 100
+#: Bytes that an entry takes in a dictionary beside its word and ids.
+_ENTRY_BYTES = 100
 
 #: Byte ``b`` is written as character ``0x100 + b``: letters only, never white space.
 _CHARACTERS = {b: 0x100 + b for b in range(256)}
@@ -94,6 +98,7 @@ class ByteBpe:
         self._words: dict[str, bytes] = {}
         #: Ids of single matches of the split pattern.
         self._cuts: dict[str, bytes] = {}
+        self.remembered_bytes = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text.
@@ -103,17 +108,30 @@ class ByteBpe:
         up when it comes again.  The ends of a text may touch white space and
         are split each time.
         """
-        for known in (self._words, self._cuts):
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
+        if self.remembered_bytes > REMEMBERED_BYTES:
+            self._words.clear()
+            self._cuts.clear()
+            self.remembered_bytes = 0
         parted = [self._part(text) for text in texts]
         new = list(set().union(*(inner for _, inner, _ in parted)).difference(self._words))
         cuts = [self._split(text) for text in (*(" " + word for word in new), *(edge for first, _, last in parted for edge in (first, last)))]
-        self._learn(list(set().union(*cuts).difference(self._cuts)))
+        new_cuts = list(set().union(*cuts).difference(self._cuts))
+        self._learn(new_cuts)
         ids = [b"".join([self._cuts[cut] for cut in own]) for own in cuts]
         self._words.update(zip(new, ids))
         edges = iter(ids[len(new) :])
-        return [next(edges) + b"".join([self._words[word] for word in inner]) + next(edges) for _, inner, _ in parted]
+        encoded = [next(edges) + b"".join([self._words[word] for word in inner]) + next(edges) for _, inner, _ in parted]
+        self._settle(self._words, new)
+        self._settle(self._cuts, new_cuts)
+        return encoded
+
+    def _settle(self, known: dict[str, bytes], new: list[str]) -> None:
+        """Forget new words that are too long to come again, and count the bytes of the others."""
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH:
+                del known[word]
+            else:
+                self.remembered_bytes += getsizeof(word) + getsizeof(known[word]) + _ENTRY_BYTES
 
     def encode_column(self, column: pa.Array) -> Iterator[bytes]:
         """Ids of each text of an Arrow column, a null being empty, about a megabyte at a time."""
@@ -171,6 +189,24 @@ def encode_texts(
     return docs.withColumn(ids_col, encoded(F.col(text_col).cast("string")))
 
 
+def encode_and_decode(
+    docs: DataFrame, ranks_path: str | None = None, text_col: str = "text", ids_col: str = "token_ids", bytes_col: str = "decoded", pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """Add ``ids_col`` as ``encode_texts`` does, and ``bytes_col``, what the ids decode to, in one pass over the texts."""
+    tokens = tuple(read_ranks(ranks_path or default_ranks_path()))
+
+    @arrow_udf("struct<ids: binary, decoded: binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(tokens, pattern)
+        for column in batches:
+            ids = pa.array(codec.encode_column(column), type=pa.binary())
+            decoded = pa.array((codec.decode(own.as_py()) for own in ids), type=pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    coded = both(F.col(text_col).cast("string"))  # evaluated once for both columns
+    return docs.withColumns({ids_col: coded["ids"], bytes_col: coded["decoded"]})
+
+
 def decode_ids(
     encoded: DataFrame, ranks_path: str | None = None, ids_col: str = "token_ids", bytes_col: str = "decoded"
 ) -> DataFrame:

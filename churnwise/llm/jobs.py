@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.byte_bpe import decode_ids, encode_texts
+from churnwise.llm.byte_bpe import encode_and_decode
 from churnwise.llm.labelled import labelled_texts
+from churnwise.llm.language_model import fit_language_model, score_texts
 from churnwise.llm.mixing import count_words, mix_documents, token_targets
 from churnwise.llm.near_duplicates import near_duplicate_groups
 from churnwise.llm.near_vectors import near_duplicate_vectors
@@ -86,8 +87,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    encoded = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return decode_ids(encoded).select(
+    coded = encode_and_decode(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return coded.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
@@ -96,3 +97,13 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embedding vectors with a cosine of 0.9 or more."""
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of the documents is held out from training to measure it."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    apart = held_out("doc_id", 7, 2)
+    model = fit_language_model(docs.where(~apart))
+    return score_texts(docs, model).select(
+        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

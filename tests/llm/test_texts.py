@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import sys
 
 import pytest
 import tiktoken
@@ -141,13 +142,28 @@ def test_byte_bpe_encodes_like_the_public_library_and_decodes_back(spark):
     expected = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
     space = [f"a{c} b {c}c{c}{c} d" for c in " \t\n\r\x0b\x0c\x1c\x1f\x85\xa0\u2003\u3000\u200b"]
     texts = [*(t for t in ODD_TEXTS), *space, " lead", "trail ", "x  y", "it's 's 12 34", "<|endoftext|>"]
-    rows = byte_bpe.decode_ids(byte_bpe.encode_texts(_documents(spark, texts))).collect()
-    for row in rows:
+    docs = _documents(spark, texts)
+    apart, together = byte_bpe.decode_ids(byte_bpe.encode_texts(docs)).collect(), byte_bpe.encode_and_decode(docs).collect()
+    assert len(apart) == len(together) == len(texts)
+    for row in apart + together:
         text = texts[row.doc_id] or ""
         assert memoryview(bytes(row.token_ids)).cast("I").tolist() == expected.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
 
 
+def test_remembered_words_stay_within_their_bytes():
+    codec = byte_bpe.ByteBpe(byte_bpe.read_ranks(byte_bpe.default_ranks_path()))
+    rng = random.Random(9)
+    for _ in range(20):
+        long = ["".join(rng.choice("abcdefgh") for _ in range(20_000)) for _ in range(5)]
+        short = [str(rng.randrange(10**12)) for _ in range(30_000)]
+        texts = [" ".join(long), " ".join(short)]
+        assert [codec.decode(ids).decode() for ids in codec.encode(texts)] == texts
+        held = sum(sys.getsizeof(k) + sys.getsizeof(v) for known in (codec._words, codec._cuts) for k, v in known.items())
+        assert held <= codec.remembered_bytes <= byte_bpe.REMEMBERED_BYTES + (16 << 20)
+        assert max(map(len, codec._words)) <= byte_bpe.REMEMBERED_LENGTH
+
+
 def test_context_limits_match_direct_sums(spark):
     lengths = [0, 0, 3, 3, 7, 1500, 1500, 90_000]
     histogram = spark.createDataFrame([(n,) for n in lengths], "n_tokens long").groupBy("n_tokens").agg(F.count("*").alias("documents"))
