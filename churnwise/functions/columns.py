@@ -6,6 +6,7 @@ whole-stage code generation; nothing here runs Python per row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -96,6 +97,21 @@ def count_at_or_above(p: str | Column, thresholds: Sequence[float]) -> Column:
     return total
 
 
+def normal_two_sided(z: str | Column) -> Column:
+    """Probability that a standard normal variable is at least as far from zero as ``z``; null stays null.
+
+    Up to 3, by the series of the error function, whose terms are all positive; beyond, by the continued fraction of its
+    complement, so that small probabilities keep their relative precision."""
+    x = F.abs(col_of(z))
+    # The integral from 0 to x is density(x) * (x + x^3/3 + x^5/(3*5) + ...).
+    start = F.struct(x.alias("term"), x.alias("total"))
+    step = lambda s, n: F.struct((s["term"] * x * x / (2 * n + 1)).alias("term"), (s["total"] + s["term"] * x * x / (2 * n + 1)).alias("total"))
+    series = F.aggregate(F.sequence(F.lit(1), F.lit(60)), start, step)["total"]
+    fraction = F.aggregate(F.sequence(F.lit(100), F.lit(1)), x, lambda below, n: x + n / below)
+    density = F.exp(-x * x / 2) * (2 * math.pi) ** -0.5
+    return F.when(x <= 3, F.greatest(F.lit(0.0), 1 - 2 * density * series)).when(x > 3, 2 * density / fraction)
+
+
 def seeded_unit(seed: int | str, key: str | Column, salt: str = "") -> Column:
     """Deterministic draw in [0, 1) from md5(seed:salt:key); the same in any
     engine that has md5, and independent of partitioning."""
