@@ -20,48 +20,29 @@ from pyspark.sql import functions as F
 
 from churnwise.operators.recipe import FeatureRecipeModel, RecipeState
 
-# Boosted-tree presets.  The tuned preset is specified as 1,100 trees of
-# depth 14 at rate 0.1 with row and column sampling 0.8 and at least 5 rows
-# per leaf; the quick preset as 200 trees of depth 6 at rate 0.05.  Spark
-# grows trees level by level with one distributed pass per level, so the
-# registered presets use fewer, shallower trees; the specified figures are
-# kept beside them and recorded with every training run.
+#: Boosted-tree presets, both with row and column sampling of 0.8 and at least five rows per leaf.
 GBT_PRESETS = {
-    "gbt_tuned": {
-        "specified": {"trees": 1100, "depth": 14, "rate": 0.1},
-        "params": {
-            "maxIter": 60,
-            "maxDepth": 5,
-            "stepSize": 0.1,
-            "subsamplingRate": 0.8,
-            "featureSubsetStrategy": "0.8",
-            "minInstancesPerNode": 5,
-        },
-    },
-    "gbt_quick": {
-        "specified": {"trees": 200, "depth": 6, "rate": 0.05},
-        "params": {
-            "maxIter": 40,
-            "maxDepth": 4,
-            "stepSize": 0.05,
-            "subsamplingRate": 0.8,
-            "featureSubsetStrategy": "0.8",
-            "minInstancesPerNode": 5,
-        },
-    },
+    "gbt_tuned": {"maxIter": 1100, "maxDepth": 14, "stepSize": 0.1},
+    "gbt_quick": {"maxIter": 200, "maxDepth": 6, "stepSize": 0.05},
 }
 
 
-def gbt(preset: str = "gbt_tuned", seed: int = 42) -> GBTClassifier:
-    p = dict(GBT_PRESETS[preset]["params"])
+def gbt(preset: str = "gbt_tuned", seed: int = 42, **changes: float) -> GBTClassifier:
+    """Boosted trees by a preset; ``changes`` replaces single settings.
+
+    Trees are grown one after the other and level by level, each level in a pass over the data, so the time grows
+    with trees times depth."""
     return GBTClassifier(
         featuresCol="features",
         labelCol="churn",
         seed=seed,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=10,
         maxBins=64,
-        **p,
+        subsamplingRate=0.8,
+        featureSubsetStrategy="0.8",
+        minInstancesPerNode=5,
+        **(GBT_PRESETS[preset] | changes),
     )
 
 

@@ -38,6 +38,8 @@ from churnwise.sources.storage import (
 )
 
 SEED = 42
+#: What the jobs change in the tuned preset, so that a run takes minutes; pass ``{}`` to train it in full.
+SHORTENED = {"maxIter": 60, "maxDepth": 5}
 
 
 # --- Split ----------------------------------------------------------------------
@@ -90,6 +92,11 @@ def _model_root(spark, data_dir, name):
     return group_dir(spark, data_dir, f"model_{name}")
 
 
+def _settings(estimator) -> dict:
+    """Every setting of an estimator, for the record of a run."""
+    return {param.name: estimator.getOrDefault(param) for param in estimator.params if estimator.hasDefault(param) or estimator.isSet(param)}
+
+
 def train_and_save(spark: SparkSession, data_dir: str, name: str, estimator, standardize: bool = False, oversample: bool = True) -> tuple[PipelineModel, str]:
     train_base, test_base = _bases(spark, data_dir)
     state, table = prepare_training(train_base)
@@ -108,7 +115,7 @@ def train_and_save(spark: SparkSession, data_dir: str, name: str, estimator, sta
         before_marking=lambda version: md.save_model(model, f"{version}/model"),
     )
     run = spark.createDataFrame(
-        [(name, version, float(seconds), json.dumps(md.GBT_PRESETS.get(name, {})), time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()))],
+        [(name, version, float(seconds), json.dumps(_settings(estimator)), time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()))],
         "model_name string, version string, fit_seconds double, preset string, finished_at string",
     )
     append_record(spark, f"{root}/runs", run)
@@ -118,7 +125,7 @@ def train_and_save(spark: SparkSession, data_dir: str, name: str, estimator, sta
 def train(spark: SparkSession, data_dir: str, name: str) -> tuple[PipelineModel, str]:
     """Fit the model ``name`` on the labels as they are now, and save it."""
     estimators = {
-        "gbt_tuned": (lambda: md.gbt("gbt_tuned", SEED), False),
+        "gbt_tuned": (lambda: md.gbt("gbt_tuned", SEED, **SHORTENED), False),
         "gbt_quick": (lambda: md.gbt("gbt_quick", SEED), False),
         "forest": (lambda: md.forest(seed=SEED), False),
         "logit": (lambda: md.logistic(), True),
@@ -140,9 +147,9 @@ def holdout_scores(spark: SparkSession, version: str) -> DataFrame:
     )
 
 
-def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_model_training(spark: SparkSession, data_dir: str, changes: dict = SHORTENED) -> DataFrame:
     """Train and save the tuned boosted-tree model; five hold-out metrics."""
-    _, version = train_and_save(spark, data_dir, "gbt_tuned", md.gbt("gbt_tuned", SEED))
+    _, version = train_and_save(spark, data_dir, "gbt_tuned", md.gbt("gbt_tuned", SEED, **changes))
     scored = spark.read.parquet(f"{version}/holdout_scores").select(F.col("actual").alias("y"), F.col("probability").alias("p"))
     metrics = ev.metrics_report(scored, "gbt_tuned", 0.5)
     root = group_dir(spark, data_dir, "training_metrics")
@@ -196,7 +203,7 @@ def cross_validate(spark: SparkSession, data_dir: str, v: int = 5) -> DataFrame:
         held = with_fold.filter(F.col("fold") == f).drop("fold")
         state, table = prepare_training(fit_rows)
         table = cut_lineage(sp.smote(table, state.selected, seed=SEED).drop("synthetic"))
-        model = md.fit_pipeline(table, state, md.gbt("gbt_tuned", SEED))
+        model = md.fit_pipeline(table, state, md.gbt("gbt_tuned", SEED, **SHORTENED))
         oof.append(md.score(model, held).withColumn("fold", F.lit(f)))
     preds = oof[0]
     for o in oof[1:]:
