@@ -150,15 +150,15 @@ def streaming_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_and_target_stream(spark: SparkSession, data_dir: str, threshold: float = 0.35) -> DataFrame:
-    """Score accounts as they arrive with the saved model and push new
+    """Score accounts as they arrive with the model in use and push new
     customers at or above ``threshold`` into the next contact wave (one wave
     per micro-batch; a customer already in a wave is not added again)."""
     from churnwise.operators.assemble import rollup_history
     from churnwise.operators.models import score
-    from churnwise.plans.modeling import trained
+    from churnwise.plans.modeling import deployed
     from churnwise.sources.ingest import clean_accounts_rows
 
-    model, _ = trained(spark, data_dir, "gbt_tuned")
+    model, _ = deployed(spark, data_dir)
     prices = rollup_history(inputs.price_history(spark, data_dir))
     table, ckpt = _stream_dirs(spark, data_dir, "score_and_target")
 

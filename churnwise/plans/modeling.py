@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 import time
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -70,7 +72,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Training ---------------------------------------------------------------------
 
-def _bases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def train_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     base = labelled_base(spark, data_dir)
     split = stratified_split(spark, data_dir)
     joined = cut_lineage(base.join(split.select("id", "split"), "id"))
@@ -97,17 +99,31 @@ def _settings(estimator) -> dict:
     return {param.name: estimator.getOrDefault(param) for param in estimator.params if estimator.hasDefault(param) or estimator.isSet(param)}
 
 
-def train_and_save(spark: SparkSession, data_dir: str, name: str, estimator, standardize: bool = False, oversample: bool = True) -> tuple[PipelineModel, str]:
-    train_base, test_base = _bases(spark, data_dir)
+@dataclass(frozen=True)
+class Prepared:
+    """A fitted recipe, the oversampled training rows as model-ready features, and the hold-out as customer rows."""
+
+    state: RecipeState
+    table: DataFrame
+    holdout: DataFrame
+
+
+def prepare(train_base: DataFrame, holdout: DataFrame) -> Prepared:
+    """Fit everything that comes before a classifier on training rows; models that share them can share the result."""
     state, table = prepare_training(train_base)
-    if oversample:
-        table = sp.smote(table, state.selected, seed=SEED).drop("synthetic")
-    table = cut_lineage(table)
+    return Prepared(state, cut_lineage(sp.smote(table, state.selected, seed=SEED).drop("synthetic")), holdout)
+
+
+def train_and_save(
+    spark: SparkSession, data_dir: str, name: str, estimator, standardize: bool = False, prepared: Prepared | None = None
+) -> tuple[PipelineModel, str]:
+    """Fit a classifier and save it with its recipe, hold-out scores and a record of the run."""
+    given = prepared or prepare(*train_and_holdout(spark, data_dir))
     started = time.time()
-    model = md.fit_pipeline(table, state, estimator, standardize)
+    model = md.fit_pipeline(given.table, given.state, estimator, standardize)
     seconds = time.time() - started
     root = _model_root(spark, data_dir, name)
-    scored = md.score(model, test_base)
+    scored = md.score(model, given.holdout)
     version = publish_tables(
         spark,
         root,
@@ -140,6 +156,19 @@ def trained(spark: SparkSession, data_dir: str, name: str = "gbt_tuned") -> tupl
     return train(spark, data_dir, name) if version is None else (md.load_model(f"{version}/model"), version)
 
 
+def deployed(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
+    """The model that scores customers: the tuned one, or what last beat it in a comparison.
+
+    A comparison holds for the tuned model that it was made with; once that is trained again, the new one is in use."""
+    tuned = current_version(spark, _model_root(spark, data_dir, "gbt_tuned"))
+    choices = group_dir(spark, data_dir, "deployed_model")
+    if tuned is not None and current_version(spark, choices) is not None:
+        choice = read_published(spark, choices, "choice").first()
+        if choice["against"] == tuned:
+            return md.load_model(f"{choice['version']}/model"), choice["version"]
+    return trained(spark, data_dir, "gbt_tuned")
+
+
 def holdout_scores(spark: SparkSession, version: str) -> DataFrame:
     """``(id, y, p, predicted_class)`` of the hold-out that was stored with a model."""
     return spark.read.parquet(f"{version}/holdout_scores").select(
@@ -178,13 +207,15 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str, threshold: float = 0.35) -> DataFrame:
-    """Logistic regression, random forest and boosted trees on one split and
-    recipe: hold-out AUC and metrics at ``threshold``."""
+    """Logistic regression, random forest and boosted trees on one split, one
+    recipe and standardised features: hold-out AUC and metrics at ``threshold``."""
+    estimators = {"logit": md.logistic(), "forest": md.forest(seed=SEED), "gbt": md.gbt("gbt_tuned", SEED, **SHORTENED)}
+    prepared = prepare(*train_and_holdout(spark, data_dir))
     parts = []
-    for label, name in (("logit", "logit"), ("forest", "forest"), ("gbt", "gbt_tuned")):
-        s = holdout_scores(spark, train(spark, data_dir, name)[1]).withColumn("model", F.lit(label))
-        parts.append(s)
-    allrows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    for label, estimator in estimators.items():
+        _, version = train_and_save(spark, data_dir, f"compared_{label}", estimator, standardize=True, prepared=prepared)
+        parts.append(holdout_scores(spark, version).withColumn("model", F.lit(label)))
+    allrows = reduce(DataFrame.unionByName, parts)
     auc = ev.roc_auc(allrows, by=["model"]).select("model", "roc_auc")
     m = ev.classification_metrics(allrows, threshold, 1, by=["model"])
     return auc.join(m, "model")
@@ -194,20 +225,17 @@ def cross_validate(spark: SparkSession, data_dir: str, v: int = 5) -> DataFrame:
     """Refit recipe, oversampling and boosted trees on four folds, score the
     fifth; mean, n and standard error of four metrics over folds.  The
     out-of-fold predictions are published."""
-    train_base, _ = _bases(spark, data_dir)
+    train_base, _ = train_and_holdout(spark, data_dir)
     folds = sp.stratified_folds(train_base.select("id", "churn"), v=v, seed=SEED).select("id", "fold")
     with_fold = cut_lineage(train_base.join(folds, "id"))
     oof = []
     for f in range(1, v + 1):
         fit_rows = with_fold.filter(F.col("fold") != f).drop("fold")
         held = with_fold.filter(F.col("fold") == f).drop("fold")
-        state, table = prepare_training(fit_rows)
-        table = cut_lineage(sp.smote(table, state.selected, seed=SEED).drop("synthetic"))
-        model = md.fit_pipeline(table, state, md.gbt("gbt_tuned", SEED, **SHORTENED))
+        given = prepare(fit_rows, held)
+        model = md.fit_pipeline(given.table, given.state, md.gbt("gbt_tuned", SEED, **SHORTENED))
         oof.append(md.score(model, held).withColumn("fold", F.lit(f)))
-    preds = oof[0]
-    for o in oof[1:]:
-        preds = preds.unionByName(o)
+    preds = reduce(DataFrame.unionByName, oof)
     root = group_dir(spark, data_dir, "cross_validation")
     publish_tables(spark, root, {"out_of_fold": preds})
     preds = read_published(spark, root, "out_of_fold")
@@ -291,9 +319,9 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every current account with the saved model; publish the scored
+    """Score every current account with the model in use; publish the scored
     table and append a run record with the model version and row count."""
-    model, version = trained(spark, data_dir, "gbt_tuned")
+    model, version = deployed(spark, data_dir)
     base = full_base(spark, data_dir).drop("churn")
     scored = md.score(model, base).select("id", F.col("p").alias("churn_prob"), "predicted_class", F.lit("gbt_tuned").alias("model_name"))
     root = group_dir(spark, data_dir, "batch_scores")
@@ -313,7 +341,7 @@ def batch_score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_zero_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null values of every candidate predictor on the imputed
     training rows; single-valued predictors are not kept."""
-    train_base, _ = _bases(spark, data_dir)
+    train_base, _ = train_and_holdout(spark, data_dir)
     state = fit_recipe(train_base, "churn", None)
     table = apply_recipe(train_base, state)
     return fe.distinct_value_counts(table, state.candidates).withColumn("kept", F.col("distinct_values") > 1)
@@ -362,7 +390,7 @@ def encode_nominal_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training feature rows plus synthetic churners, in long form."""
-    train_base, _ = _bases(spark, data_dir)
+    train_base, _ = train_and_holdout(spark, data_dir)
     state, table = prepare_training(train_base)
     over = sp.smote(table, state.selected, seed=SEED)
     return over.select(F.col("id").alias("row_id"), "churn", "synthetic", *state.selected).unpivot(
@@ -389,6 +417,26 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return shap_table(spark, data_dir)
 
 
+def customer_risk_drivers(spark: SparkSession, data_dir: str, threshold: float = 0.35, shown: int = 3, nsim: int = 50) -> DataFrame:
+    """For every account with a churn probability of at least ``threshold``, the features that raise it most.
+
+    Contributions are Shapley values against all accounts: with those of the features not shown they add up to the
+    customer's probability less the mean of all accounts.  Features that lower it are never shown."""
+    model, _ = trained(spark, data_dir, "gbt_tuned")
+    names = model.stages[0].state().selected
+    accounts = cut_lineage(model.stages[0].transform(full_base(spark, data_dir)).select("id", *names))
+    scores = cut_lineage(md.score_features(model, accounts).select("id", F.col("p").alias("churn_prob")))
+    risky = accounts.join(scores.where(F.col("churn_prob") >= threshold), "id", "left_semi")
+    values = cut_lineage(ex.shap_values(model, risky, names, nsim, SEED, background=accounts))
+    totals = values.groupBy("id").agg(F.sum("shap_value").alias("total_contribution"))
+    # A customer has one row per feature, so its window is small.
+    order = Window.partitionBy("id").orderBy(F.desc("shap_value"), "feature")
+    top = values.where(F.col("shap_value") > 0).withColumn("position", F.row_number().over(order).cast("int")).where(F.col("position") <= shown)
+    return top.join(totals, "id").join(scores, "id").select(
+        "id", "position", "churn_prob", "feature", "feature_value", F.col("shap_value").alias("contribution"), "total_contribution"
+    )
+
+
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by mean absolute Shapley value, with the signed mean."""
     return ex.shap_importance(shap_table(spark, data_dir))
