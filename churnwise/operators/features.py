@@ -305,23 +305,21 @@ def impute_median(df: DataFrame, med: dict[str, float | None], zero_infinite: bo
     filled = fill_with(df, med)
     if not zero_infinite:
         return filled
-    inf = F.lit(float("inf"))
-    return filled.withColumns({c: F.when(F.abs(F.col(c)) == inf, F.lit(0.0)).otherwise(F.col(c)) for c in med})
+    return filled.withColumns({c: F.expr(f"if(abs(`{c}`) = double('Infinity'), 0D, `{c}`)") for c in med})
 
 
 def rank_by_correlation(df: DataFrame, cols: Sequence[str], label: str = "churn") -> DataFrame:
     """``(column_name, corr, abs_corr, rank)``: Pearson correlation with the
     label; constant columns have no row; rank 1 is the largest absolute value,
     ties by name.  One aggregate computes every correlation."""
-    y = F.col(label).cast("double")
-    # One covariance and one deviation per column, and the label's deviation once.
-    aggs = [F.stddev_samp(y).alias("_sd_y")]
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [F.covar_samp(x, y).alias(f"_cov{i}"), F.stddev_samp(x).alias(f"_sd{i}")]
-    wide = df.agg(*aggs)
-    corrs = {c: pearson_from_moments(F.col(f"_cov{i}"), F.col(f"_sd{i}"), F.col("_sd_y")) for i, c in enumerate(cols)}
-    long = wide.select(*[v.alias(c) for c, v in corrs.items()]).unpivot([], list(cols), "column_name", "corr")
+    long = df.select(F.col(label).cast("double").alias("_y"), *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
+        ["_y"], list(cols), "column_name", "value"
+    )
+    # A row per column, summed up before the shuffle: the plan stays small however many columns there are.
+    moments = long.groupBy("column_name").agg(
+        F.covar_samp("value", "_y").alias("cov"), F.stddev_samp("value").alias("sd"), F.stddev_samp("_y").alias("sd_y")
+    )
+    long = moments.select("column_name", pearson_from_moments(F.col("cov"), F.col("sd"), F.col("sd_y")).alias("corr"))
     long = long.filter(F.col("corr").isNotNull() & ~F.isnan("corr"))
     w = Window.orderBy(F.abs("corr").desc(), F.col("column_name").asc())
     # One row per candidate column: a small, bounded window.

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from churnwise.operators import features as fe
 from churnwise.operators.assemble import align_schema
 from churnwise.sources.schemas import CAPPED_COLUMNS
+from churnwise.sources.storage import cut_lineage
 
 RESERVED_LEVEL = "new"
 
@@ -72,7 +73,8 @@ def fit_recipe(base: DataFrame, label: str = "churn", k: int | None = 30) -> Rec
     state.kept = fe.fit_lump(derived, fe.LUMPED_COLUMNS)
     lumped = fe.lump_categories(derived, state.kept)
     state.levels = fe.fit_levels(lumped, fe.ENCODED_COLUMNS)
-    encoded = fe.dummy_encode(lumped, state.levels, reserved=RESERVED_LEVEL)
+    # Stored: medians and selection read every derived column several times.
+    encoded = cut_lineage(fe.dummy_encode(lumped, state.levels, reserved=RESERVED_LEVEL))
     state.candidates = fe.numeric_columns(encoded, exclude=("id", label))
     state.medians = fe.fit_medians(encoded, state.candidates)
     imputed = fe.impute_median(encoded, state.medians)

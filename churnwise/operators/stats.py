@@ -83,12 +83,8 @@ def quantile_wide(long: DataFrame, probs: Sequence[float], names: Sequence[str],
 
 def fill_with(df: DataFrame, values: dict[str, float | None]) -> DataFrame:
     """Replace null and NaN in each column by the given value."""
-    return df.withColumns(
-        {
-            c: F.when(F.col(c).isNull() | F.isnan(F.col(c)), F.lit(v).cast("double")).otherwise(F.col(c).cast("double"))
-            for c, v in values.items()
-        }
-    )
+    filled = "nanvl(coalesce(cast(`{c}` as double), {v}), {v})"
+    return df.withColumns({c: F.expr(filled.format(c=c, v=f"cast({'null' if v is None else repr(str(v))} as double)")) for c, v in values.items()})
 
 
 def medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:

@@ -147,7 +147,7 @@ def variance_inflation(spark: SparkSession, data_dir: str, limit: float = 5.0) -
         vif = [None] * len(cols)
     else:
         vif = [float(v) for v in np.diag(np.linalg.inv(m))]
-    rows = [(c, v, (v is not None and v <= limit)) for c, v in zip(cols, vif)]
+    rows = [(c, v, None if v is None else v <= limit) for c, v in zip(cols, vif)]
     return spark.createDataFrame(rows, "column_name string, vif double, keep boolean")
 
 

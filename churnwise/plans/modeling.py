@@ -83,10 +83,9 @@ def prepare_training(train_base: DataFrame, k: int = 30) -> tuple[RecipeState, D
     """Fit the recipe on training rows, drop single-valued predictors, and
     return the state with the model-ready training table."""
     state = fit_recipe(train_base, "churn", k)
-    table = apply_recipe(train_base, state)
-    counts = fe.distinct_value_counts(table, state.selected).collect()
-    varying = {r["column_name"] for r in counts if r["distinct_values"] > 1}
-    state.selected = [c for c in state.selected if c in varying]
+    table = cut_lineage(apply_recipe(train_base, state))
+    varying = table.agg(*[(F.max(c) > F.min(c)).alias(c) for c in state.selected]).first() if state.selected else {}
+    state.selected = [c for c in state.selected if varying[c]]
     return state, table.select("id", "churn", *state.selected)
 
 

@@ -39,7 +39,10 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 at 0.5 with churn as the event, per model."""
-    return ev.classification_metrics(inputs.scored(spark, data_dir, None), 0.5, 1, by=["model_name"])
+    metrics = ev.classification_metrics(inputs.scored(spark, data_dir, None), 0.5, 1, by=["model_name"])
+    # A model none of whose customers has an outcome yet has zeros.
+    models = read_table(spark, data_dir, "churn_scores").select("model_name").distinct()
+    return models.join(metrics, "model_name", "left").fillna(0.0)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

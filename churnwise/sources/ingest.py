@@ -19,9 +19,9 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def clean_text(c: str | Column) -> Column:
-    """Trim white space; an empty result becomes null."""
+    """Trim white space of any kind; an empty result becomes null."""
     cc = F.col(c) if isinstance(c, str) else c
-    t = F.trim(cc)
+    t = F.regexp_replace(cc, r"(?U)^\s+|\s+\z", "")
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 
