@@ -132,21 +132,21 @@ def mix_documents(
     ``targets`` maps a column of ``docs`` to a table ``key, target`` whose keys
     are those of :func:`token_targets`.  No document gets more than ``most``
     copies.  Documents without tokens get the whole copies of their rate.  Rows
-    that repeat an id are treated alike.
+    that repeat an id are treated alike.  All columns stay, whatever their names;
+    one that is already called ``copies`` is replaced.
     """
     cell = F.concat_ws("\x1f", *(_key(F.col(c)) for c in targets))
     length = F.when(F.col(size_col) > 0, F.floor(F.log2(F.col(size_col).cast("double")))).otherwise(-1).cast("int")
     slot = F.pmod(F.xxhash64(F.col(id_col), F.lit("copies")), F.lit(SLOTS)).cast("int")
-    placed = docs.withColumn("_cell", cell).withColumn("_length", length).withColumn("_slot", slot)
-    sizes = cut_lineage(
-        placed.groupBy(F.col("_cell").alias("cell"), *(_key(F.col(c)).alias(c) for c in targets), F.col("_length").alias("length"), F.col("_slot").alias("slot"))
-        .agg(F.sum(size_col).alias("size"))
-    )
+    place = [cell.alias("cell"), length.alias("length"), slot.alias("slot")]
+    keys = [_key(F.col(c)).alias(c) for c in targets]
+    sizes = cut_lineage(docs.groupBy(*place, *keys).agg(F.sum(size_col).alias("size")))
     rates = balance(sizes.groupBy("cell", *targets).agg(F.sum("size").cast("double").alias("size")), targets, most).select("cell", "rate")
     cuts = cut_lineage(
         sizes.select("cell", "length", "slot", "size").join(rates, "cell").withColumn("most", F.lit(most))
         .groupBy("cell").applyInPandas(_cut_offs, "cell string, length int, whole int, cut int")
-    ).withColumnsRenamed({"cell": "_cell", "length": "_length"})
-    return placed.join(_small(cuts), ["_cell", "_length"]).select(
-        *docs.columns, (F.col("whole") + (F.col("_slot") < F.col("cut")).cast("int")).alias("copies")
+    )
+    kept = [F.col("document")[c].alias(c) for c in docs.columns if c != "copies"]
+    return docs.select(F.struct("*").alias("document"), *place).join(_small(cuts), ["cell", "length"]).select(
+        *kept, (F.col("whole") + (F.col("slot") < F.col("cut")).cast("int")).alias("copies")
     )

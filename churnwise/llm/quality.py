@@ -2,7 +2,7 @@
 
 Curated examples of good text are easy to come by; examples of everything that
 is wrong with web text are not.  So the classifier learns from trusted
-positives and from unlabelled documents, a known share of which (the class
+positives and from unlabelled documents, an estimated share of which (the class
 prior) is good as well.  The risk on negatives is what the unlabelled
 documents show beyond the share that positives explain, and is never allowed
 below zero, which keeps a flexible model from over-fitting the positives.
@@ -13,20 +13,32 @@ uses and how often, how its words look, and how much it repeats itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from churnwise.llm.vectors import array_total, matrix_of
 from churnwise.llm.words import TextBlock, find_words, per_row, shingle_sets, text_blocks
-
-#: Trusted and unlabelled documents that are used for fitting, each, in expectation.
-FITTED_DOCUMENTS = 20_000
-STEPS = 1500
-SHRINKAGE = 3e-4
+from churnwise.sources.storage import cut_lineage
+
+#: Trusted documents that are used for fitting at most, in expectation (about 12 MB).
+FITTED_POSITIVES = 20_000
+#: Passes over all documents at most, for each of two fits, and the gain in risk that is worth another.
+STEPS = 25
+ENOUGH = 1e-4
+#: Precision of the Gaussian prior on standardised weights, shared out over the positives.
+PRECISION = 0.8
+#: The same for the models that the class prior is read from, whatever the number of positives.
+PRIOR_SHRINKAGE = 3e-2
+#: By how many standard errors of a share the positives may explain more than the whole loss, as the prior is only estimated.
+TOLERANCE = 3.0
+#: Parts of the positives that lie below the cuts at which the class prior is read.
+TAILS = np.linspace(0.02, 0.7, 18)
 
 _LETTER = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
 _UPPER = np.array([0x41 <= b <= 0x5A for b in range(256)])
@@ -40,6 +52,7 @@ class QualityModel:
     spread: np.ndarray
     weights: np.ndarray
     intercept: float
+    prior: float
 
     def probability(self, features: np.ndarray) -> np.ndarray:
         scaled = np.clip((features - self.centre) / self.spread, -8, 8)
@@ -81,74 +94,139 @@ def document_features(block: TextBlock) -> np.ndarray:
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in text_blocks(batch.column("text")):
+        for block in text_blocks(batch.column(0)):
             features = document_features(block).astype(np.float32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("trusted").slice(block.first, block.rows),
-                    pa.FixedSizeListArray.from_arrays(pa.array(features.ravel()), features.shape[1]).cast(pa.list_(pa.float32())),
-                ],
-                names=["trusted", "features"],
-            )
-
-
-def _sampled(docs: DataFrame, id_col: str, text_col: str, trusted: bool) -> np.ndarray:
-    """Features of about FITTED_DOCUMENTS documents (all, if there are fewer), picked by a hash of their id."""
-    total = max(1, docs.count())
-    kept = docs if total <= FITTED_DOCUMENTS else docs.where(
-        F.pmod(F.xxhash64(F.col(id_col), F.lit("quality")), F.lit(1_000_000)) < int(1_000_000 * FITTED_DOCUMENTS / total) + 1
-    )
-    rows = kept.select(F.lit(trusted).alias("trusted"), F.col(text_col).cast("string").alias("text"))
-    table = rows.mapInArrow(_described, "trusted boolean, features array<float>").toArrow()
-    features = table.column("features").combine_chunks()
-    return features.flatten().to_numpy().reshape(len(features), -1) if len(features) else np.empty((0, 0), np.float32)
+            column = pa.FixedSizeListArray.from_arrays(pa.array(features.ravel()), features.shape[1]).cast(pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([column], names=["features"])
+
+
+def _features(docs: DataFrame, text_col: str) -> DataFrame:
+    return docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(_described, "features array<float>")
+
+
+@dataclass(frozen=True)
+class _Scale:
+    centre: np.ndarray
+    spread: np.ndarray
+
+    def __call__(self, features: np.ndarray) -> np.ndarray:
+        """Standardised features and a one for the intercept."""
+        return np.column_stack([np.clip((features - self.centre) / self.spread, -8, 8), np.ones(len(features))])
+
+
+class _Risk:
+    """Mean losses and slopes of a linear model with logistic loss, over a few positives here and all unlabelled documents in Spark."""
+
+    def __init__(self, positive: np.ndarray, unlabelled: DataFrame) -> None:
+        powers = lambda x: np.concatenate([[len(x)], x.sum(axis=0, dtype=float), (x.astype(float) ** 2).sum(axis=0)])
+        (self.n,), sums, squares = np.split(array_total(unlabelled, powers, "double"), [1, 1 + positive.shape[1]])
+        centre = sums / self.n
+        self.scale = _Scale(centre, np.sqrt(np.maximum(squares / self.n - centre**2, 0)) + 1e-3)
+        self.positive, self._unlabelled = self.scale(positive), unlabelled
+
+    def of_unlabelled(self, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Mean loss of calling every document bad, its gradient and its second derivatives."""
+        scale, size = self.scale, len(weights)
+
+        def sums(features: np.ndarray) -> np.ndarray:
+            x = scale(features)
+            good = _logistic(x @ weights)
+            return np.concatenate([[np.logaddexp(0, x @ weights).sum()], good @ x, ((x * (good * (1 - good))[:, None]).T @ x).ravel()])
 
+        mean = array_total(self._unlabelled, sums, "double") / self.n
+        return mean[0], mean[1 : size + 1], mean[size + 1 :].reshape(size, size)
 
-def positive_unlabelled_fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
+    def share_above(self, weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Share of unlabelled documents that score at least each cut."""
+        scale = self.scale
+        return array_total(self._unlabelled, lambda features: (scale(features) @ weights >= cuts[:, None]).sum(axis=1).astype(float), "double") / self.n
+
+
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def _minimised(risk: _Risk, weights: np.ndarray, of_positive: Callable, shrinkage: float, allowed: Callable = lambda bad, weights: True) -> np.ndarray:
+    """Newton steps on a convex risk, ``of_positive`` (its part, gradient and second derivatives on positives) plus the mean loss on unlabelled documents.
+
+    A step that raises the risk, or is not ``allowed``, is halved."""
+    shrink = shrinkage * np.append(np.ones(len(weights) - 1), 0)
+    best, step = None, np.zeros_like(weights)
+    for _ in range(STEPS):
+        bad, slope, curve = risk.of_unlabelled(weights + step)
+        now = weights + step
+        part, part_slope, part_curve = of_positive(now)
+        value = part + bad + shrink @ now**2 / 2
+        if best is not None and (value > best or not allowed(bad, now)):
+            step = step / 2
+            continue
+        done = best is not None and best - value < ENOUGH
+        weights, best = now, value
+        if done:
+            break
+        step = -np.linalg.solve(curve + part_curve + np.diag(shrink + 1e-6), slope + part_slope + shrink * now)
+    return weights
+
+
+def class_prior(risk: _Risk) -> float:
+    """Share of good documents among the unlabelled ones, by models that tell positives from them.
+
+    The higher a document scores there, the likelier it is good.  Of the documents above a high cut nearly all are, so the share
+    of unlabelled documents above it is the prior times the share of positives above it: the prior is the smallest such ratio.
+    Each half of the positives is measured with a model that was fitted on the other half, and a ratio counts with
+    its standard error on top, so that chance does not make it small."""
+    halves = risk.positive[::2], risk.positive[1::2]
+
+    def smallest(fitted: np.ndarray, measured: np.ndarray) -> float:
+        def told_apart(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+            good = _logistic(fitted @ weights)
+            curve = (fitted * (good * (1 - good))[:, None]).T @ fitted / len(good)
+            return np.logaddexp(0, -(fitted @ weights)).mean(), (good - 1) @ fitted / len(good), curve
+
+        weights = _minimised(risk, np.zeros(fitted.shape[1]), told_apart, PRIOR_SHRINKAGE)
+        scores = np.sort(measured @ weights)
+        cuts = np.unique(np.quantile(scores, TAILS))
+        above = 1 - np.searchsorted(scores, cuts) / len(scores)
+        return float((risk.share_above(weights, cuts) / above * (1 + np.sqrt((1 - above) / (above * len(scores))))).min())
+
+    if not len(halves[1]):
+        return 0.5
+    return float(np.clip((smallest(*halves) + smallest(*halves[::-1])) / 2, 0.02, 0.98))
+
+
+def positive_unlabelled_fit(positive: np.ndarray, unlabelled: DataFrame) -> QualityModel:
     """Minimise the non-negative unbiased risk of a linear model with logistic loss.
 
-    With ``p``, ``u``: mean losses over positives and unlabelled documents, the
-    risk is ``prior * p(as good) + max(0, u(as bad) - prior * p(as bad))``.
-    Where the second term falls below zero, a step raises it again."""
-    centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
-    scale = lambda x: np.clip((x - centre) / spread, -8, 8).astype(np.float32)
-    positive, unlabelled = scale(positive), scale(unlabelled)
-    parameters = np.zeros(positive.shape[1] + 1, dtype=np.float32)
-    parameters[-1] = np.log(prior / (1 - prior))
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-    gradient = lambda x, loss: np.append(loss @ x, loss.sum()) / len(x)
-    for step in range(1, STEPS + 1):
-        of_positive = positive @ parameters[:-1] + parameters[-1]
-        of_unlabelled = unlabelled @ parameters[:-1] + parameters[-1]
-        good = 1 / (1 + np.exp(-np.clip(of_positive, -30, 30)))
-        all_good = 1 / (1 + np.exp(-np.clip(of_unlabelled, -30, 30)))
-        negative_risk = np.logaddexp(0, of_unlabelled).mean() - prior * np.logaddexp(0, of_positive).mean()
-        slope = gradient(unlabelled, all_good) - prior * gradient(positive, good)
-        if negative_risk >= 0:
-            slope = slope + prior * gradient(positive, good - 1)
-        else:
-            slope = -slope
-        slope[:-1] += SHRINKAGE * parameters[:-1]
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        parameters -= np.float32(0.03) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return QualityModel(centre, spread, parameters[:-1], float(parameters[-1]))
+    With ``p``, ``u``: mean losses over positives and unlabelled documents, the risk is ``prior * p(as good) + u(as bad) -
+    prior * p(as bad)``.  The last two terms are the loss on bad documents, so no step may take their sum far below zero.  With this
+    loss ``p(as good) - p(as bad)`` is minus the positives' mean score, which keeps the risk convex."""
+    risk = _Risk(positive, unlabelled)
+    prior = class_prior(risk)
+    mean = risk.positive.mean(axis=0)
+    flat = np.zeros((len(mean), len(mean)))
+    start = np.append(np.zeros(len(mean) - 1), np.log(prior / (1 - prior)))
+    weights = _minimised(
+        risk, start, lambda weights: (-prior * mean @ weights, -prior * mean, flat), PRECISION / len(positive),
+        lambda bad, weights: bad >= (1 - TOLERANCE / np.sqrt(len(positive))) * prior * np.logaddexp(0, risk.positive @ weights).mean(),
+    )
+    return QualityModel(risk.scale.centre, risk.scale.spread, weights[:-1], float(weights[-1]), prior)
 
 
 def fit_quality(
-    docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+    docs: DataFrame, labelled: DataFrame, text_col: str = "text", label_col: str = "quality", most: int = FITTED_POSITIVES
 ) -> QualityModel:
-    """Learn from the documents labelled 1 and from ``docs`` whatever their label.
+    """Learn from the documents labelled 1 and from all of ``docs`` whatever their label; other labels are not needed.
 
-    The class prior is the share of ones among the labels, kept between 0.02
-    and 0.98.  Both samples are bounded by FITTED_DOCUMENTS.  Without any
-    positive or any document, every text gets a probability of a half.
+    The share of good documents is estimated.  Beyond ``most`` positives, about so many are drawn at random; the documents
+    of ``docs`` all take part.  Without any positive or any document, every text gets a probability of a half.
     """
-    positives, total = labelled.agg(F.count(F.when(F.col(label_col) == 1, 1)), F.count(label_col)).first()
-    trusted = _sampled(labelled.where(F.col(label_col) == 1), id_col, text_col, True)
-    unlabelled = _sampled(docs, id_col, text_col, False)
-    if not len(trusted) or not len(unlabelled):
-        return QualityModel(np.zeros(1), np.ones(1), np.zeros(1), 0.0)
-    return positive_unlabelled_fit(trusted, unlabelled, min(0.98, max(0.02, positives / total)))
+    positives = cut_lineage(_features(labelled.where(F.col(label_col) == 1), text_col))
+    total = positives.count()
+    drawn = (positives if total <= most else positives.sample(most / total, seed=1)).toArrow().column("features").combine_chunks()
+    unlabelled = cut_lineage(_features(docs, text_col))
+    if not len(drawn) or unlabelled.isEmpty():
+        return QualityModel(np.zeros(1), np.ones(1), np.zeros(1), 0.0, 0.5)
+    return positive_unlabelled_fit(matrix_of(drawn), unlabelled)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -166,8 +244,8 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
                     [batch.column("id").slice(block.first, block.rows), pa.array(model.probability(features))], names=["id", "quality"]
                 )
 
-    kind = docs.schema[id_col].dataType.simpleString()
+    schema = StructType([StructField("id", docs.schema[id_col].dataType), StructField("quality", DoubleType())])
     return (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-        .mapInArrow(scored, f"id {kind}, quality double").withColumnRenamed("id", id_col)
+        .mapInArrow(scored, schema).withColumnRenamed("id", id_col)
     )

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from churnwise.llm.words import NOT_WORD, Words, find_words, per_row, shingle_sets, text_blocks
 from churnwise.sources.storage import cut_lineage
@@ -37,6 +38,8 @@ PRIOR_DOCUMENTS = 10.0
 DRIFT = 0.75
 #: Expected chance hits up to which a passage is significant.
 SIGNIFICANT = 0.01
+#: Where a passage stands in its text, and how often chance alone would make one like it.
+PASSAGES = ArrayType(StructType([StructField("start", LongType()), StructField("length", LongType()), StructField("chance", DoubleType())]))
 
 
 @dataclass(frozen=True)
@@ -278,8 +281,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     text without one.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema[id_col].dataType.simpleString()
+    schema = StructType([StructField("id", docs.schema[id_col].dataType), StructField("toxicity", DoubleType()), StructField("passages", PASSAGES)])
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
         lambda batches: _scored(batches, shared.value),
-        f"id {kind}, toxicity double, passages array<struct<start: long, length: long, chance: double>>",
+        schema,
     ).withColumnRenamed("id", id_col)

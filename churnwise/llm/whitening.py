@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-#: Vectors that are multiplied together.
-ROWS_TOGETHER = 4096
+from churnwise.llm.vectors import array_total, matrix_of
+
 SWEEPS = 60
 
 
@@ -44,38 +44,17 @@ class Whitening:
         return self.centred(vectors) @ self.components.T / np.sqrt(self.eigenvalues)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
 def is_usable(vector: Column) -> Column:
     """Whether a vector is there, is not empty, and holds only finite numbers."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < float("inf")))
     return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
 
 
-def _total(rows: DataFrame, partial: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """Sum of ``partial`` over all vectors, one array from each task."""
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            vectors = _matrix(batch.column(0))
-            for first in range(0, len(vectors), ROWS_TOGETHER):
-                part = partial(vectors[first : first + ROWS_TOGETHER])
-                total = part if total is None else total + part
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["cell", "value"])
-
-    cells = rows.mapInArrow(summed, f"cell long, value {kind}").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    return cells.column("value").to_numpy()[np.argsort(cells.column("cell").to_numpy())]
-
-
 def scatter(rows: DataFrame, centred: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
     """Sum of the outer products of all vectors of ``rows``, a single column, once ``centred``."""
     upper = np.triu_indices(width)
     matrix = np.zeros((width, width))
-    matrix[upper] = _total(rows, lambda vectors: ((own := centred(vectors)).T @ own)[upper], "double")
+    matrix[upper] = array_total(rows, lambda vectors: ((own := centred(vectors)).T @ own)[upper], "double")
     return matrix + np.triu(matrix, 1).T
 
 
@@ -141,7 +120,7 @@ def fit_whitening(vectors: DataFrame, vector_col: str = "embedding", most: int |
     rows = rows.where(F.size("vector") == width)
     whole = dict(vectors.dtypes)[vector_col] in ("array<bigint>", "array<int>", "array<smallint>", "array<tinyint>")
     kind = np.int64 if whole else np.float64
-    sums = _total(rows, lambda own: own.sum(axis=0, dtype=kind), "long" if whole else "double").tolist()
+    sums = array_total(rows, lambda own: own.sum(axis=0, dtype=kind), "long" if whole else "double").tolist()
     centre = np.array([s // n for s in sums], dtype=kind)
     rest = np.array([(s - int(c) * n) / n if whole else s / n - c for s, c in zip(sums, centre)])
     mean = Whitening(n, sums, centre, rest, np.zeros((0, width)), np.zeros(0), 0.0)
@@ -164,7 +143,7 @@ def whiten(vectors: DataFrame, model: Whitening, vector_col: str = "embedding",
     @arrow_udf("array<double>")
     def whitened(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            values = model.whitened(_matrix(column)) if len(column) else np.zeros((0, len(model.eigenvalues)))
+            values = model.whitened(matrix_of(column)) if len(column) else np.zeros((0, len(model.eigenvalues)))
             offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.ravel()))
 
@@ -178,7 +157,7 @@ def identity_error(vectors: DataFrame, model: Whitening, vector_col: str = "embe
     if not size:
         return 0.0
     rows = whiten(vectors, model, vector_col, "whitened").select("whitened")
-    mean = _total(rows, lambda own: own.sum(axis=0), "double") / model.n
+    mean = array_total(rows, lambda own: own.sum(axis=0), "double") / model.n
     return float(np.abs(scatter(rows, lambda own: own - mean, size) / model.n - np.eye(size)).max())
 
 

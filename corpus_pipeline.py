@@ -48,20 +48,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Ids may be missing or repeated, so rows are stored with a number of their own first."""
     folder = f"{group_dir(spark, sf_dir, 'numbered_documents')}/{new_version()}"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(folder)
     numbered = spark.read.parquet(folder)
-    groups = near_duplicate_groups(numbered, id_col="_row").select("_row", "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
+    groups = near_duplicate_groups(numbered.select("row", "document.text"), id_col="row").select("row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = groups.join(numbered.select("row", "document.doc_id"), "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return numbered.join(kept, "row", "left_semi").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their token targets."""
-    sized = docs.select("*", count_words(F.col("text")).alias("_size"))
-    targets = token_targets(sized, size_col="_size")
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return mix_documents(sized, {"source": targets}, size_col="_size").select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    """Repeat or leave out documents so that sources meet their token targets.
+
+    Which documents get another copy depends on id and text together, as ids may be missing or repeated."""
+    sized = docs.select(
+        F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row"), "source", count_words(F.col("text")).alias("size")
+    )
+    mixed = mix_documents(sized, {"source": token_targets(sized)}, id_col="row")
+    return mixed.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -235,6 +235,18 @@ def test_classifiers_tell_held_out_documents_apart(spark, kind):
     assert len(rows) == len(texts) + len(ODD_TEXTS)
 
 
+def test_good_texts_alone_teach_quality(spark):
+    rng = random.Random(7)
+    # Made-up junk makes up 30 % of the documents; none of it is labelled.
+    junk = [i % 10 < 3 for i in range(2000)]
+    docs = _documents(spark, [_sentence(rng, 40).replace(" ", "%%% ") if bad else _sentence(rng, 40) for bad in junk])
+    trusted = docs.where("doc_id < 800 and doc_id % 10 >= 3").withColumn("quality", F.lit(1))
+    model = quality.fit_quality(docs, trusted)
+    assert model.prior == pytest.approx(0.7, abs=0.05)
+    found = [(r.quality < 0.3) == junk[r.doc_id] for r in quality.score_quality(docs, model).collect()]
+    assert sum(found) / len(found) > 0.97
+
+
 def test_equal_texts_are_equally_toxic_whatever_stands_before_them(spark):
     rng = random.Random(13)
     # A made-up insult, planted in half of the documents.
