@@ -7,13 +7,8 @@ bucket counts (a table of classes x 4,096 rows) give each bucket its offset
 and a window inside each bucket finishes the rank.  The result depends only
 on the keys and the seed, never on partitioning.
 
-SMOTE needs each minority row's k nearest minority neighbours.  Rather than
-comparing all pairs, rows are sorted along their widest feature and cut
-into blocks of ``block_rows``; a row is compared with its own and the
-neighbouring blocks, and the answer is exact when the k-th distance found is
-no larger than the gap to the nearest row outside those blocks (any closer
-row would have to be closer along that one feature too).  Rows that fail
-the test are retried against wider block ranges until every row is exact.
+SMOTE draws new minority rows between a row and one of its nearest minority
+neighbours, which ``operators/neighbours.py`` finds exactly.
 """
 
 from __future__ import annotations
@@ -25,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import seeded_hash, seeded_unit
-from churnwise.operators.segments import global_rank
+from churnwise.operators.neighbours import exact_knn
+from churnwise.sources.storage import cut_lineage
 
 HASH_BITS = 52
 BUCKET_BITS = 12
@@ -69,71 +65,6 @@ def stratified_folds(train: DataFrame, key: str = "id", label: str = "churn", v:
     return ranked.select(key, label, (((F.col("pos") - 1) % v) + 1).cast("int").alias("fold"))
 
 
-def _blocks(minority: DataFrame, key: str, axis: str, block_rows: int) -> DataFrame:
-    ranked = global_rank(minority.withColumn("_t", F.col(axis)), [F.col("_t").asc(), F.col(key).asc()], "_r")
-    return ranked.withColumn("_blk", ((F.col("_r") - 1) / block_rows).cast("long"))
-
-
-def exact_knn(
-    minority: DataFrame, feature_cols: Sequence[str], key: str = "id", k: int = 5, block_rows: int = 128
-) -> DataFrame:
-    """``(key, nbr, nbr_rank, dist)``: each row's k nearest other rows by
-    unscaled Euclidean distance (ties by key), exact."""
-    cols = list(feature_cols)
-    spreads = minority.agg(*[(F.max(c) - F.min(c)).alias(c) for c in cols]).first()
-    axis = max(cols, key=lambda c: (spreads[c] or 0.0))
-    from churnwise.sources.storage import cut_lineage
-
-    pts = cut_lineage(_blocks(minority.select(key, *cols), key, axis, block_rows))
-    n_blocks = pts.agg(F.max("_blk")).first()[0]
-    n_blocks = 0 if n_blocks is None else int(n_blocks) + 1
-    stats = pts.groupBy("_blk").agg(F.min("_t").alias("_tmin"), F.max("_t").alias("_tmax"))
-    other = pts.select(*[F.col(c).alias(f"o_{c}") for c in [key, *cols, "_blk"]])
-    sq = sum((F.col(c) - F.col(f"o_{c}")) ** 2 for c in cols)
-    pending = pts
-    results = None
-    reach = 1
-    while True:
-        offsets = F.sequence(F.lit(-reach), F.lit(reach))
-        probe = pending.select(*pending.columns, F.explode(offsets).alias("_d")).withColumn("_ob", F.col("_blk") + F.col("_d"))
-        pairs = probe.join(other, F.col("_ob") == F.col("o__blk")).filter(F.col(key) != F.col(f"o_{key}"))
-        # Only the distance leaves the join: feature values are not carried further.
-        dist = pairs.select(key, "_blk", "_t", F.col(f"o_{key}").alias("nbr"), F.sqrt(sq).alias("dist"))
-        dist = dist.withColumn("_keep", F.row_number().over(Window.partitionBy(key).orderBy("dist", "nbr")))
-        top = dist.withColumnRenamed("_keep", "nbr_rank").filter(F.col("nbr_rank") <= k)
-        kth = top.groupBy(key, "_blk", "_t").agg(F.max("dist").alias("_dk"), F.count(F.lit(1)).alias("_found"))
-        lo_blk = stats.select(F.col("_blk").alias("_lb"), F.col("_tmin").alias("_lo"))
-        hi_blk = stats.select(F.col("_blk").alias("_hb"), F.col("_tmax").alias("_hi"))
-        # Block statistics have one row per block, joined on the block number.
-        chk = (
-            kth.withColumn("_lb", F.col("_blk") - reach)
-            .withColumn("_hb", F.col("_blk") + reach)
-            .join(lo_blk, "_lb", "left")
-            .join(hi_blk, "_hb", "left")
-        )
-        covered_all = (reach >= n_blocks)
-        ok = (
-            F.lit(covered_all)
-            | (
-                (F.col("_found") >= k)
-                & (F.col("_lo").isNull() | (F.col("_dk") <= F.col("_t") - F.col("_lo")))
-                & (F.col("_hi").isNull() | (F.col("_dk") <= F.col("_hi") - F.col("_t")))
-            )
-        )
-        flags = chk.select(key, ok.alias("_ok"))
-        # Each round is materialised, so later rounds and the caller reuse it.
-        judged = cut_lineage(top.join(flags, key))
-        done = judged.filter(F.col("_ok")).select(key, "nbr", "nbr_rank", "dist")
-        results = done if results is None else results.unionByName(done)
-        ok_keys = judged.filter(F.col("_ok")).select(key).distinct()
-        unresolved = pending.join(ok_keys, key, "left_anti")
-        if covered_all or unresolved.isEmpty():
-            break
-        pending = cut_lineage(unresolved)
-        reach *= 4
-    return results
-
-
 def smote(
     train: DataFrame,
     feature_cols: Sequence[str],
@@ -156,7 +87,7 @@ def smote(
     if need == 0 or a < 2:
         return base
     minority = train.filter(F.col(label) == 1).select(key, *cols)
-    nbrs = exact_knn(minority, cols, key, k)
+    nbrs = cut_lineage(exact_knn(minority, cols, key, k))
     ranked = hashed_rank(minority.withColumn("_one", F.lit(1)), ["_one"], key, seed, "smote")
     per, extra = divmod(need, a)
     reps = F.lit(per) + F.when(F.col("pos") <= extra, 1).otherwise(0)

@@ -25,7 +25,7 @@ from churnwise.plans.sql_common import (
     thresholds_sql,
     with_ctes,
 )
-from churnwise.sources.storage import group_dir, publish_tables, read_published
+from churnwise.sources.storage import cut_lineage, group_dir, publish_tables, read_published
 from churnwise.sources.tables import read_table
 
 
@@ -94,10 +94,8 @@ def sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_sensitivity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The what-if grid with its top-10 lists, one-factor slices, pivot and
     recommended scenario, published as one group; returns the grid."""
-    grid = sensitivity_grid(spark, data_dir)
+    stored = cut_lineage(sensitivity_grid(spark, data_dir))
     root = group_dir(spark, data_dir, "discount_sensitivity_report")
-    publish_tables(spark, root, {"grid": grid})
-    stored = read_published(spark, root, "grid")
     publish_tables(
         spark,
         root,

@@ -16,7 +16,7 @@ from churnwise.operators.features import count_outliers
 from churnwise.plans import inputs
 from churnwise.plans.sql_common import CLEAN_ACCOUNTS_SQL, DISTINCT_PRICES_SQL, with_ctes
 from churnwise.sources.schemas import CAPPED_COLUMNS, CATEGORY_COLUMNS, DATE_COLUMNS, NUMERIC_COLUMNS, PRICE_COLUMNS
-from churnwise.sources.storage import group_dir, publish_tables, read_published
+from churnwise.sources.storage import cut_lineage, group_dir, publish_tables, read_published
 from churnwise.sources.tables import read_table
 
 DENSITY_COLUMNS = ["cons_12m", "net_margin", "forecast_cons_12m", "pow_max"]
@@ -106,8 +106,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("kept", F.col("missing_fraction") <= 0.5)
     )
     root = group_dir(spark, data_dir, "drop_sparse_columns")
-    publish_tables(spark, root, {"report": report})
-    stored = read_published(spark, root, "report")
+    stored = cut_lineage(report)
     dropped = [r["column_name"] for r in stored.filter(~F.col("kept")).select("column_name").collect()]
     publish_tables(spark, root, {"report": stored, "accounts": acc.drop(*dropped)})
     return read_published(spark, root, "report")

@@ -48,7 +48,7 @@ def test_exact_knn_matches_brute_force(spark):
     pts[200:260, 0] = 3.0
     rows = [(f"p{i:03d}", *map(float, p)) for i, p in enumerate(pts)]
     df = spark.createDataFrame(rows, "id string, a double, b double, c double")
-    got = sp.exact_knn(df, ["a", "b", "c"], "id", k=5, block_rows=16).collect()
+    got = sp.exact_knn(df, ["a", "b", "c"], "id", k=5, cell_points=16).collect()
     by_id: dict[str, list[tuple[int, float]]] = {}
     for r in got:
         by_id.setdefault(r["id"], []).append((r["nbr_rank"], r["dist"]))

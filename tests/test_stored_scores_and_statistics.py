@@ -67,3 +67,17 @@ def test_smoothed_attributions_equal_weighted_regression(spark):
         spread = (w * (s - x @ beta) ** 2).sum() / w.sum()
         assert np.isclose(row.fitted, beta[0]) and np.isclose(row.std_error, np.sqrt(spread * (smoother[0] ** 2).sum()))
     assert all(np.isclose(r.fitted, s.mean()) for r in got if r.feature == "constant")
+
+
+def test_smoothing_in_bins_stays_close_to_the_exact_fit(spark):
+    rng = np.random.default_rng(4)
+    skewed = np.exp(rng.normal(size=6000) * 2)
+    mostly_zero = np.where(rng.random(6000) < 0.6, 0.0, rng.normal(size=6000) * 50)
+    rows = [(name, float(v), float(np.tanh(v / 20) + e), 1) for name, values in (("skewed", skewed), ("mostly_zero", mostly_zero)) for v, e in zip(values, rng.normal(size=6000) * 0.1)]
+    long = spark.createDataFrame(rows, "feature string, feature_value double, shap_value double, rank int")
+    fits = [
+        shap_dependence(long, points=9, distinct=distinct).orderBy("feature", "point").collect() for distinct in (10**6, 100)
+    ]
+    assert len(fits[0]) == 18
+    for exact, binned in zip(*fits):
+        assert abs(exact.fitted - binned.fitted) < 0.002 and np.isclose(exact.std_error, binned.std_error, rtol=0.02)
