@@ -10,20 +10,23 @@ together, and full shingle sets decide.
 2. Documents with equal sets are joined at once; only one of each goes on.
 3. Documents that share a band are tied to that band's smallest document, and
    the connected groups of these ties (families) hold every possible link.
-4. Within a family, full sets are compared: the family is cut into small
-   chunks and each pair of chunks is a task group of its own, so no group of
-   copies, however large, meets in one task.  A task returns the links that
-   span what it found connected, never all pairs.
-5. Connected components over those confirmed links are the duplicate groups.
+4. A family is cut into small chunks, so that no group of copies, however
+   large, meets in one task.  First each chunk is compared within itself and
+   with one chunk of the family, by full sets.  That connects most copies of a
+   text, with work in proportion to the family.
+5. What is connected needs no further comparison.  Where a family of several
+   chunks is still in parts, only documents of different parts are compared.
+   A task returns the links that span what it found connected, never all pairs.
+6. Connected components over those confirmed links are the duplicate groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
@@ -39,6 +42,9 @@ BAND_ROWS = 7
 CHUNK_DOCUMENTS = 64
 CHUNK_SHINGLES = 1_000_000
 
+#: Where a document stands in its family: its chunk, the first and last chunk of its pile, and the number of chunks.
+PLACE = ["own", "pile_start", "pile_end", "chunks"]
+
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
@@ -105,10 +111,10 @@ def _full_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.R
             sets = shingle_sets(find_words(block), block.rows, shingle)
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(batch.column(c).slice(block.first, block.rows) for c in ("doc", "family", "chunks")),
+                    *(batch.column(c).slice(block.first, block.rows) for c in ("doc", "family", *PLACE)),
                     pa.ListArray.from_arrays(pa.array(sets.offsets.astype(np.int32)), pa.array(sets.values.view(np.int64))),
                 ],
-                names=["doc", "family", "chunks", "shingles"],
+                names=["doc", "family", *PLACE, "shingles"],
             )
 
 
@@ -165,27 +171,65 @@ def band_families(banded: DataFrame) -> DataFrame:
     ).withColumnsRenamed({"node": "doc", "component": "family"})
 
 
-def chunk_pairs(source: DataFrame, members: DataFrame, shingle: int) -> GroupedData:
-    """Full shingle sets of ``source`` (``doc, text``), grouped by ``family`` and each pair of its chunks.
+def _every_chunk() -> Column:
+    return F.sequence(F.lit(0), F.col("chunks") - 1)
+
+
+def _first_chunk() -> Column:
+    """Chunk 0 meets every other one; any other meets chunk 0 and, in that group, itself."""
+    others = F.when(F.col("chunks") > 1, F.sequence(F.lit(1), F.greatest("chunks", F.lit(2)) - 1)).otherwise(F.array(F.lit(0)))
+    return F.when(F.col("own") == 0, others).otherwise(F.array(F.lit(0)))
+
+
+def _other_piles() -> Column:
+    """Chunks outside the document's own pile; ``pile_end`` is -1 for documents whose pile is no connected part."""
+    return F.filter(_every_chunk(), lambda chunk: (chunk < F.col("pile_start")) | (chunk > F.col("pile_end")))
+
+
+def chunk_pairs(
+    source: DataFrame, members: DataFrame, shingle: int, partners: Callable[[], Column] = _every_chunk
+) -> GroupedData:
+    """Full shingle sets of ``source`` (``doc, text``), grouped by ``family`` and pairs of its chunks.
 
-    ``members`` has ``doc, family, n_shingles``.  Every two documents of a
-    family meet in some group, each chunk also with itself."""
-    sizes = members.groupBy("family").agg(
-        F.ceil(F.greatest(F.count("*") / CHUNK_DOCUMENTS, F.sum("n_shingles") / CHUNK_SHINGLES)).cast("int").alias("chunks")
+    ``members`` has ``doc, family, n_shingles`` and may have ``pile``, a number: documents of different piles never
+    share a chunk, and all piles but number null are connected already.  ``partners`` lists the chunks that a
+    document's own one is paired with; by default every two documents of a family meet in some group."""
+    if "pile" not in members.columns:
+        members = members.withColumn("pile", F.lit(None).cast("long"))
+    family = Window.partitionBy("family")
+    count = F.ceil(F.greatest(F.count("*") / CHUNK_DOCUMENTS, F.sum("n_shingles") / CHUNK_SHINGLES)).cast("int")
+    piles = members.groupBy("family", "pile").agg(count.alias("size")).select(
+        "family", F.col("pile").alias("of"), "size",
+        (F.sum("size").over(family.orderBy("pile")) - F.col("size")).cast("int").alias("start"),
+        F.sum("size").over(family).cast("int").alias("chunks"),
     )
-    sets = (
-        source.join(members.select("doc", "family").join(sizes, "family"), "doc")
-        .select("doc", "family", "chunks", "text")
-        .mapInArrow(lambda batches: _full_sets(batches, shingle), "doc long, family long, chunks int, shingles array<long>")
+    placed = members.withColumnRenamed("family", "member_of").join(
+        piles, (F.col("member_of") == F.col("family")) & F.col("pile").eqNullSafe(F.col("of"))
+    ).select(
+        "doc", "family", (F.col("start") + F.pmod(F.xxhash64("doc"), F.col("size"))).cast("int").alias("own"),
+        F.when(F.col("pile").isNull(), 0).otherwise(F.col("start")).alias("pile_start"),
+        F.when(F.col("pile").isNull(), -1).otherwise(F.col("start") + F.col("size") - 1).alias("pile_end"), "chunks",
     )
-    own = F.pmod(F.xxhash64("doc"), F.col("chunks")).cast("int")
-    return (
-        sets.withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .groupBy("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    sets = source.join(placed, "doc").select("doc", "family", *PLACE, "text").mapInArrow(
+        lambda batches: _full_sets(batches, shingle),
+        f"doc long, family long, {', '.join(f'{name} int' for name in PLACE)}, shingles array<long>",
+    )
+    return sets.withColumn("other", F.explode(partners())).groupBy(
+        "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
 
 
+def _unconnected(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of families that had several chunks and are still in parts, with the larger parts as piles."""
+    parts = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc"))
+    sizes = parts.groupBy("family", "part").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles"))
+    still = sizes.groupBy("family").agg(
+        F.count("*").alias("parts"), F.sum("documents").alias("n"), F.sum("shingles").alias("of_shingles")
+    ).where((F.col("parts") > 1) & ((F.col("n") > CHUNK_DOCUMENTS) | (F.col("of_shingles") > CHUNK_SHINGLES)))
+    piles = sizes.join(still, "family").select("family", "part", F.when(F.col("documents") >= CHUNK_DOCUMENTS, F.col("part")).alias("pile"))
+    return parts.join(piles, ["family", "part"]).select("doc", "family", "n_shingles", "pile")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -206,10 +250,14 @@ def near_duplicate_groups(
     firsts = some.groupBy("set_a", "set_b").agg(F.min("doc").alias("first"), F.min_by("bands", "doc").alias("bands"))
     families = band_families(firsts.select(F.col("first").alias("doc"), F.explode("bands").alias("band")))
     members = cut_lineage(families.join(some.select("doc", "n_shingles"), "doc").distinct())
-    links = chunk_pairs(source, members, shingle).applyInArrow(
-        lambda group: _confirmed(group.select(["doc", "shingles"]), percent), "a long, b long"
-    )
-    groups = connected_components(links)
+
+    def confirmed(pairs: GroupedData) -> DataFrame:
+        return pairs.applyInArrow(lambda group: _confirmed(group.select(["doc", "shingles"]), percent), "a long, b long")
+
+    groups = connected_components(confirmed(chunk_pairs(source, members, shingle, _first_chunk)))
+    rest = cut_lineage(_unconnected(members, groups))
+    if not rest.isEmpty():
+        groups = connected_components(groups.union(confirmed(chunk_pairs(source, rest, shingle, _other_piles))))
     named = (
         firsts.select("set_a", "set_b", "first")
         .join(groups.withColumnRenamed("node", "first"), "first", "left")

@@ -81,6 +81,22 @@ def test_large_families_are_cut_into_chunks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(_groups(texts, 5)))
 
 
+@pytest.mark.parametrize("chunk", [4, 16])
+def test_parts_of_a_family_find_each_other(spark, monkeypatch, chunk):
+    monkeypatch.setattr(near_duplicates, "CHUNK_DOCUMENTS", chunk)
+    rng = random.Random(5)
+    text, texts = _sentence(rng, 120).split(), []
+    for i in range(120):  # a chain whose ends have little in common, broken in a few places
+        for at in rng.sample(range(120), 6 if i % 25 == 0 else 2):
+            text[at] = _sentence(rng, 1)
+        texts += [" ".join(text)] * (1 + (i == 40) * 20)
+    rng.shuffle(texts)
+    expected = _groups(texts, 5)
+    assert 2 < len(set(expected)) < 60
+    rows = near_duplicates.near_duplicate_groups(_documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(expected))
+
+
 def test_sketch_agreement_estimates_similarity():
     import numpy as np
 
