@@ -135,7 +135,7 @@ def late_event_report(spark: SparkSession, data_dir: str, late_hours: float = 24
 
 def live_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned-model scores that first reach 0.5 for a customer, from the score feed."""
-    table, ckpt = _stream_dirs(spark, data_dir, "live_risk_alerts")
+    table, ckpt = _stream_dirs(spark, data_dir, "score_alerts")
     ev.live_risk_alerts_stream(spark, read_stream(spark, data_dir, "churn_scores", 1), table, ckpt)
     return ev.read_alerts(spark, table)
 

@@ -9,12 +9,8 @@ of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from churnwise.operators.assemble import current_scores
 from churnwise.sources.storage import path_exists
@@ -114,56 +110,46 @@ def read_daily_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
 # --- Live risk alerts ----------------------------------------------------------------
 
 ALERT_SCHEMA = "score_id long, id string, scored_at timestamp, churn_prob double, alerting boolean"
-ALERT_STATE_SCHEMA = "score_id array<long>, scored_at array<long>, churn_prob array<double>"
+SCORE_SCHEMA = "score_id long, id string, scored_at timestamp, churn_prob double"
 ALERT_CUT = 0.5
 
 
-def _alerting(rows: pd.DataFrame) -> pd.Series:
-    """Rows, in time order, that reach the cut when the one before did not."""
-    reached = rows["churn_prob"] >= ALERT_CUT
-    return reached & ~reached.shift(fill_value=False)
-
-
-def _alerts(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per customer: alerts that the new scores add, and earlier ones that a late score takes back."""
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return
-    ids, times, probs = state.get if state.exists else ([], [], [])
-    known = pd.DataFrame({
-        "score_id": pd.Series(ids, dtype="int64"),
-        "scored_at": pd.to_datetime(pd.Series(times, dtype="int64"), unit="us"),
-        "churn_prob": pd.Series(probs, dtype="float64"),
-    })
-    known["before"] = _alerting(known)
-    rows = pd.concat([known, *(f[["score_id", "scored_at", "churn_prob"]] for f in frames)]) if len(known) else pd.concat(frames).assign(before=False)
-    rows = rows.drop_duplicates("score_id").sort_values(["scored_at", "score_id"])
-    rows["alerting"] = _alerting(rows)
-    state.update((
-        rows["score_id"].tolist(), rows["scored_at"].astype("datetime64[us]").astype("int64").tolist(), rows["churn_prob"].astype("float64").tolist()
-    ))
-    changed = rows[rows["alerting"] != rows["before"].eq(True)]
-    if len(changed):
-        yield changed.assign(id=key[0])[["score_id", "id", "scored_at", "churn_prob", "alerting"]]
+def _reaches_first(*group: str) -> Column:
+    """Whether a score reaches the cut when the one before in its group, by time, did not."""
+    reached = F.coalesce((F.col("churn_prob") >= ALERT_CUT) & ~F.isnan("churn_prob"), F.lit(False))
+    return reached & ~F.lag(reached, 1, False).over(Window.partitionBy(*group).orderBy("scored_at", "score_id"))
+
+
+def changed_alerts(scores: DataFrame, batch_id: int) -> DataFrame:
+    """Alerts that the scores of a batch add, and earlier ones that they take back by coming late.
+
+    ``scores`` holds those of the batch and of the ones before it, told apart by ``batch``."""
+    touched = scores.where(F.col("batch") == batch_id).select("id").distinct()
+    first = F.row_number().over(Window.partitionBy("id", "score_id").orderBy("batch"))
+    rows = scores.join(touched, "id", "left_semi").withColumn("delivery", first).where("delivery = 1")
+    rows = rows.withColumn("known", F.col("batch") < batch_id)
+    judged = rows.withColumns({"alerting": _reaches_first("id"), "before": F.col("known") & _reaches_first("id", "known")})
+    return judged.where(F.col("alerting") != F.col("before")).select("score_id", "id", "scored_at", "churn_prob", "alerting")
 
 
 def live_risk_alerts_stream(spark: SparkSession, scores: DataFrame, table_dir: str, checkpoint: str, model: str = "gbt_tuned") -> None:
-    """Emit each alert once.  A customer's few scores are kept as state, so one
+    """Emit each alert once.  A customer's scores are kept as the state of the stream, so one
     that arrives late takes its place in time and revises the alerts around it."""
+    scores_dir, alerts_dir = f"{table_dir.rstrip('/')}/scores", f"{table_dir.rstrip('/')}/alerts"
     feed = scores.filter(F.col("model_name") == model).select("score_id", "id", "scored_at", "churn_prob")
-    alerts = feed.groupBy("id").applyInPandasWithState(
-        _alerts, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(table_dir, batch_id))
+        batch.write.mode("overwrite").parquet(_batch_dir(scores_dir, batch_id))
+        landed = batch.sparkSession.read.schema(SCORE_SCHEMA + ", batch int").parquet(scores_dir)
+        changed = changed_alerts(landed.where(F.col("batch") <= batch_id), batch_id)
+        changed.write.mode("overwrite").parquet(_batch_dir(alerts_dir, batch_id))
 
-    run_available(alerts.writeStream.outputMode("append").foreachBatch(land), checkpoint)
+    run_available(feed.writeStream.foreachBatch(land), checkpoint)
 
 
 def read_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Alerts that stand, by the last batch that decided on each score."""
-    log = spark.read.schema(ALERT_SCHEMA + ", batch int").parquet(table_dir)
+    log = spark.read.schema(ALERT_SCHEMA + ", batch int").parquet(f"{table_dir.rstrip('/')}/alerts")
     last = log.groupBy("score_id").agg(F.max_by(F.struct("id", "scored_at", "churn_prob", "alerting"), "batch").alias("last"))
     return last.select("score_id", "last.*").where("alerting").drop("alerting")
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from churnwise.streaming import events as ev
 
@@ -38,3 +41,22 @@ def test_a_late_score_revises_alerts(spark, tmp_path):
     assert deliver((2, 2, 0.8)) == [(2, at(2))]
     # So does an older low score, after which the next one alerts again.
     assert deliver((4, 3, None), (5, 5, 0.95)) == [(2, at(2)), (3, at(4))]
+
+
+def test_alerts_do_not_depend_on_how_scores_are_cut_into_batches(spark):
+    rng = random.Random(4)
+    rows = [(i, f"c{rng.randrange(40)}", DAY + dt.timedelta(hours=rng.randrange(200)), rng.choice([None, 0.1, 0.4, 0.5, 0.9]), rng.randrange(3)) for i in range(400)]
+    rows += [(*row[:4], 2) for row in rows if row[4] == 0][:9]  # delivered twice
+    scores = spark.createDataFrame(rows, ev.SCORE_SCHEMA + ", batch int")
+    standing = {}
+    for batch in range(3):
+        changes = ev.changed_alerts(scores.where(F.col("batch") <= batch), batch).collect()
+        assert all(r.alerting != standing.get(r.score_id, False) for r in changes)
+        standing |= {r.score_id: r.alerting for r in changes}
+    want, last = set(), {}
+    for score_id, customer, _, prob in sorted({row[:4] for row in rows}, key=lambda row: (row[2], row[0])):
+        reached = prob is not None and prob >= 0.5
+        if reached and not last.get(customer):
+            want.add(score_id)
+        last[customer] = reached
+    assert {i for i, alerting in standing.items() if alerting} == want
