@@ -15,7 +15,7 @@ from churnwise.functions.columns import risk_tier, utc_date
 from churnwise.operators.assemble import current_scores
 from churnwise.operators.stats import exact_quantiles
 from churnwise.plans import inputs
-from churnwise.sources.storage import group_dir
+from churnwise.sources.storage import cut_lineage, group_dir
 from churnwise.sources.tables import read_stream, read_table
 from churnwise.streaming import events as ev
 
@@ -28,7 +28,7 @@ def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, st
 def offer_events_clean_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the event stream as a clean table, exactly once per event id."""
     table, ckpt = _stream_dirs(spark, data_dir, "offer_events_clean")
-    ev.clean_events_sink(spark, read_stream(spark, data_dir, "offer_events", 1), table, ckpt)
+    ev.clean_events_sink(spark, read_stream(spark, data_dir, "offer_events"), table, ckpt)
     return ev.read_clean_events(spark, table)
 
 
@@ -39,7 +39,7 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_daily_funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct-event counts per campaign, UTC day and event type."""
     table, ckpt = _stream_dirs(spark, data_dir, "campaign_daily_funnel")
-    ev.daily_funnel_stream(spark, read_stream(spark, data_dir, "offer_events", 1), table, ckpt)
+    ev.daily_funnel_stream(spark, read_stream(spark, data_dir, "offer_events"), table, ckpt)
     return ev.read_daily_funnel(spark, table)
 
 
@@ -136,7 +136,7 @@ def late_event_report(spark: SparkSession, data_dir: str, late_hours: float = 24
 def live_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned-model scores that first reach 0.5 for a customer, from the score feed."""
     table, ckpt = _stream_dirs(spark, data_dir, "score_alerts")
-    ev.live_risk_alerts_stream(spark, read_stream(spark, data_dir, "churn_scores", 1), table, ckpt)
+    ev.live_risk_alerts_stream(spark, read_stream(spark, data_dir, "churn_scores"), table, ckpt)
     return ev.read_alerts(spark, table)
 
 
@@ -145,7 +145,7 @@ def streaming_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     and customer; equals the batch merge of the same delivered rows, and a
     restart resumes from the checkpoint without landing anything twice."""
     table, ckpt = _stream_dirs(spark, data_dir, "current_scores")
-    ev.current_scores_stream(spark, read_stream(spark, data_dir, "churn_scores", 1), table, ckpt)
+    ev.current_scores_stream(spark, read_stream(spark, data_dir, "churn_scores"), table, ckpt)
     return ev.read_current_scores(spark, table)
 
 
@@ -159,7 +159,8 @@ def score_and_target_stream(spark: SparkSession, data_dir: str, threshold: float
     from churnwise.sources.ingest import clean_accounts_rows
 
     model, _ = deployed(spark, data_dir)
-    prices = rollup_history(inputs.price_history(spark, data_dir))
+    # Stored once: every micro-batch joins it.
+    prices = cut_lineage(rollup_history(inputs.price_history(spark, data_dir)))
     table, ckpt = _stream_dirs(spark, data_dir, "score_and_target")
 
     def push(batch: DataFrame, batch_id: int) -> None:
@@ -170,7 +171,7 @@ def score_and_target_stream(spark: SparkSession, data_dir: str, threshold: float
             "overwrite"
         ).parquet(f"{table}/batch={batch_id}")
 
-    ev.run_available(read_stream(spark, data_dir, "accounts", 1).writeStream.foreachBatch(push), ckpt)
+    ev.run_available(read_stream(spark, data_dir, "accounts").writeStream.foreachBatch(push), ckpt)
     return spark.read.parquet(table).drop("batch")
 
 

@@ -87,3 +87,13 @@ def test_score_upsert_across_batches_is_cut_free(spark, tmp_path):
     want = {(r["model_name"], r["id"]): (r["score_id"], r["churn_prob"]) for r in current_scores(all_rows).collect()}
     assert got == want == {("m", "a"): (3, 0.9), ("m", "b"): (4, None), ("n", "a"): (5, 0.5)}
     assert spark.read.parquet(table).select("batch").distinct().count() == 3
+
+
+def test_one_micro_batch_takes_many_files(spark, tmp_path):
+    """Events delivered in many small files are counted in one pass, not in a pass per file."""
+    raw = spark.read.parquet(f"{sf_dir('sf0.001')}/offer_events.parquet").limit(60)
+    raw.repartition(12).write.parquet(str(tmp_path / "offer_events.parquet"))
+    rows = cj.campaign_daily_funnel_stream(spark, str(tmp_path)).collect()
+    table, _ = cj._stream_dirs(spark, str(tmp_path), "campaign_daily_funnel")
+    assert sum(r.events for r in rows) == raw.select("event_id").distinct().count()
+    assert spark.read.parquet(f"{table}/seen").select("batch").distinct().count() == 1
