@@ -39,6 +39,20 @@ def missing_counts(df: DataFrame) -> DataFrame:
     return wide.unpivot([], df.columns, "var", "missing").filter(F.col("missing") > 0)
 
 
+def missing_after_join(rows: DataFrame, history: DataFrame, key: str = "id") -> DataFrame:
+    """``missing_counts`` of every row paired with each row of its history, or with nulls if it has none.
+
+    The history is counted per key before the join, so the pairs are never built."""
+    own, past = rows.columns, [c for c in history.columns if c != key]
+    counted = history.groupBy(key).agg(F.count(F.lit(1)).alias("_pairs"), *[F.count_if(_missing(history, c)).alias(f"_{c}") for c in past])
+    joined = rows.join(counted, key, "left").withColumn("_pairs", F.coalesce("_pairs", F.lit(1)))
+    wide = joined.agg(
+        *[F.sum(F.when(_missing(rows, c), F.col("_pairs")).otherwise(0)).alias(c) for c in own],
+        *[F.sum(F.coalesce(f"_{c}", F.lit(1))).alias(c) for c in past],
+    )
+    return wide.unpivot([], [*own, *past], "var", "missing").filter(F.col("missing") > 0)
+
+
 def missing_patterns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Rows per combination of missing columns (names comma-joined in table order)."""
     cs = list(cols) if cols is not None else df.columns

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import profiling as pr
-from churnwise.operators.assemble import join_history
 from churnwise.operators.features import approx_outlier_fences as _approx_fences
 from churnwise.operators.features import count_outliers
 from churnwise.plans import inputs
@@ -26,10 +25,8 @@ RATE_DIMENSIONS = ["activity_new", "channel_sales", "origin_up", "has_gas", "nb_
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of accounts joined to price rows and labels."""
-    joined = join_history(inputs.accounts(spark, data_dir), inputs.price_history(spark, data_dir)).join(
-        inputs.outcomes(spark, data_dir), "id", "left"
-    )
-    return pr.missing_counts(joined)
+    labelled = inputs.accounts(spark, data_dir).join(inputs.outcomes(spark, data_dir), "id", "left")
+    return pr.missing_after_join(labelled, inputs.price_history(spark, data_dir))
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
