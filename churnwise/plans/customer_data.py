@@ -35,7 +35,8 @@ def ingest_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct price rows published as a table partitioned by price month."""
     clean = inputs.price_history(spark, data_dir).withColumn("price_month", F.date_format("price_date", "yyyy-MM"))
     root = group_dir(spark, data_dir, "clean_price_history")
-    publish_tables(spark, root, {"price_history": clean.repartition("price_month")}, {"price_history": ["price_month"]})
+    # A month goes to as many tasks as its size needs.
+    publish_tables(spark, root, {"price_history": clean.hint("rebalance", "price_month")}, {"price_history": ["price_month"]})
     return read_published(spark, root, "price_history").drop("price_month")
 
 
