@@ -110,6 +110,14 @@ def test_holdout_size_per_class(spark, trained_sf001):
         assert sum(1 for r in split if r["churn"] == cls and r["split"] == "test") == n - math.floor(0.8 * n)
 
 
+def test_explanations_start_from_the_holdout_stored_with_the_model(spark, trained_sf001, monkeypatch):
+    d, _ = trained_sf001
+    monkeypatch.delattr(mdl, "labelled_base")
+    model, version, features = mdl.holdout_features(spark, d)
+    assert {r.id for r in features.collect()} == {r.id for r in mdl.holdout_ids(spark, version).collect()}
+    assert set(model.stages[0].state().selected) <= set(features.columns)
+
+
 def test_shap_values_add_up(spark, trained_sf001):
     d, _ = trained_sf001
     values = mdl.shap_values(spark, d)
