@@ -50,6 +50,12 @@ def test_retraining_compares_on_customers_that_neither_model_knows(spark):
     assert labels.join(modeling.holdout_ids(spark, tuned), "id", "left_semi").agg(F.sum("churn")).first()[0] == champion.holdout_churners
 
 
+def test_models_that_are_fitted_side_by_side_share_the_cores(spark):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(1000).repartition(97)
+    parts = [modeling.md.in_few_parts(rows, at_once).rdd.getNumPartitions() for at_once in (1, 2, 1000)]
+    assert parts == [min(97, cores), min(97, -(-cores // 2)), 1] and modeling.md.in_few_parts(rows).count() == 1000
+
+
 def test_search_keeps_folds_apart_and_saves_the_best(spark):
     d = sf_dir("sf0.001")
     rows = model_lifecycle.tune_boosted_trees(spark, d, trees=2).collect()
