@@ -136,3 +136,20 @@ def test_unused_feature_has_zero_permutation_drop(spark, trained_sf001):
     for f, r in perm.items():
         if f not in used:
             assert r["drop"] == 0.0
+
+
+def test_study_prepares_the_customers_once_for_all_models(spark, tmp_path, monkeypatch):
+    given, made = [], object()
+
+    def fit(spark, data_dir, name, estimator, standardize=False, prepared=None):
+        given.append((name, prepared))
+        if len(given) == 2:
+            raise InterruptedError
+        return None, ""
+
+    monkeypatch.setattr(mdl, "train_and_holdout", lambda *_: (None, None))
+    monkeypatch.setattr(mdl, "prepare", lambda *_: made)
+    monkeypatch.setattr(mdl, "train_and_save", fit)
+    with pytest.raises(InterruptedError):
+        mdl.model_comparison_notebook(spark, str(tmp_path))
+    assert given == [("gbt_tuned", made), ("compared_logit", made)]
