@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.columns import risk_tier
 from churnwise.operators import assemble, economics, evaluation, features, profiling
 from churnwise.operators.recipe import RESERVED_LEVEL
-from churnwise.sources import csv_io, schemas
+from churnwise.sources import csv_io, ingest, schemas, storage
 
 
 def test_csv_missing_markers_bad_dates_and_empty_column(spark):
@@ -169,3 +169,19 @@ def test_welch_p_value_against_known_t_distribution():
     # Two-sided p of t = 2.0 with 10 degrees of freedom, and of t = 1.96 with 1e6 (close to normal).
     assert math.isclose(t_two_sided_p(2.0, 10.0), 0.07338803477074331, rel_tol=1e-9)
     assert math.isclose(t_two_sided_p(1.959963984540054, 1e7), 0.05, rel_tol=1e-5)
+
+
+def test_white_space_of_any_kind_and_impossible_dates(spark):
+    spaces = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2003\u2028\u2029\u202f\u205f\u3000"
+    texts = [f"{spaces}a{spaces}b{spaces}", spaces, "", None, "\u200ba"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, t string").orderBy("n").select(ingest.clean_text("t")).collect()
+    assert [r[0] for r in rows] == [f"a{spaces}b", None, None, None, "\u200ba"]
+    dates = ["2016-02-29", "2015-02-29", "2015-01-01\n", " 2015-01-01", "2015-1-1", "2015-01-01T10", None]
+    rows = spark.createDataFrame(list(enumerate(dates)), "n int, t string").orderBy("n").select(ingest.parse_iso_date("t").cast("string")).collect()
+    assert [r[0] for r in rows] == ["2016-02-29"] + [None] * 6
+
+
+def test_stored_tables_are_not_computed_by_interpreted_methods(spark):
+    storage.cut_lineage(spark.range(1))
+    # The JVM does not compile methods of more than 8,000 bytes.
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
